@@ -211,6 +211,11 @@ def fact_build(spark: SparkSession, tables: str) -> DataFrame:
 def fact_increment(spark: SparkSession, tables: str, split: str = "2025-06-29") -> DataFrame:
     """Fact after a first run over departures up to ``split`` and a later run
     over the rest, each batch typed with its own mean delay."""
+    return read_fact(incremental_star_store(spark, tables, split))
+
+
+def incremental_star_store(spark: SparkSession, tables: str, split: str = "2025-06-29") -> Store:
+    """A store after a first run up to ``split`` and a later run after it."""
     store = Store(spark, new_work_dir(spark, "increment"))
     seed_parameters(store, job_parameters(spark, tables))
     ev = landed_events(spark, tables).select(*schemas.FEED_COLUMNS)
@@ -219,7 +224,8 @@ def fact_increment(spark: SparkSession, tables: str, split: str = "2025-06-29")
     first = store.stage(to_silver(ev.where(d <= F.lit(split))), "silver-1")
     build_star(store, first, lookup)
     second = store.stage(to_silver(ev.where(~(d <= F.lit(split)) | d.isNull())), "silver-2")
-    return increment_star(store, second, lookup)
+    increment_star(store, second, lookup)
+    return store
 
 
 def star_refresh(spark: SparkSession, tables: str) -> DataFrame:
