@@ -71,9 +71,20 @@ def new_members(members: DataFrame, existing: DataFrame, keys: list[str]) -> Dat
 
 
 def continue_surrogate_keys(members: DataFrame, existing: DataFrame, keys: list[str],
-                            id_col: str) -> DataFrame:
+                            id_col: str, arrival_col: str | None = None) -> DataFrame:
     """Number members missing from ``existing`` from its greatest id + 1, in key
-    order; existing ids are never touched.  Returns only the new members."""
-    fresh = new_members(members.select(*keys).distinct(), existing, keys)
+    order; existing ids are never touched.  Returns only the new members.
+
+    With ``arrival_col`` (the position of the file a row came in) members
+    are numbered by the first file that brings them, then by key: exactly
+    the ids that processing the files one at a time would give.
+    """
+    if arrival_col:
+        distinct = members.groupBy(*keys).agg(F.min(arrival_col).alias("_arrival"))
+        order = [F.col("_arrival").asc()] + key_order(keys)
+    else:
+        distinct = members.select(*keys).distinct()
+        order = key_order(keys)
+    fresh = new_members(distinct, existing, keys)
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_base")).scalar()
-    return assign_surrogate_keys(fresh, key_order(keys), id_col, start=base)
+    return assign_surrogate_keys(fresh, order, id_col, start=base).select(*keys, id_col)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railstar import schemas
@@ -63,21 +63,22 @@ def build_dim_trains(silver: DataFrame, clock=None) -> DataFrame:
 
 
 def extend_dimension(dim: DataFrame, silver: DataFrame, keys: list[str], id_col: str,
-                     clock=None) -> DataFrame:
+                     clock=None, arrival_col: str | None = None) -> DataFrame:
     """New members of ``silver`` numbered from the dimension's greatest id + 1.
 
     Returns only the new rows, in the dimension's column order, so they can
-    be appended without rewriting existing members.
+    be appended without rewriting existing members.  ``arrival_col`` numbers
+    them file by file (see :func:`continue_surrogate_keys`).
     """
-    fresh = continue_surrogate_keys(silver, dim, keys, id_col)
+    fresh = continue_surrogate_keys(silver, dim, keys, id_col, arrival_col)
     return fresh.select(*[run_clock(clock).alias(c) if c == "updated_at" else F.col(c)
                           for c in dim.columns])
 
 
 def extend_dim_stations(dim: DataFrame, silver: DataFrame, lookup: DataFrame,
-                        clock=None) -> DataFrame:
+                        clock=None, arrival_col: str | None = None) -> DataFrame:
     """New station members with continuing ids and their lookup names."""
-    fresh = continue_surrogate_keys(silver, dim, schemas.STATION_KEY, "station_id")
+    fresh = continue_surrogate_keys(silver, dim, schemas.STATION_KEY, "station_id", arrival_col)
     names = broadcast_if_small(station_names(lookup))
     return (fresh.join(names, "station_short_code", "left")
             .select("station_short_code", "station_id",
@@ -127,30 +128,61 @@ def build_dim_date_for(dates: DataFrame, date_col: str, clock=None) -> DataFrame
 
 def extend_dim_date(cal: DataFrame, as_of: dt.date | str | Column | None = None,
                     needed: DataFrame | None = None, needed_col: str = "date",
-                    clock=None) -> DataFrame:
+                    clock=None, arrival_col: str | None = None) -> DataFrame:
     """New calendar days, numbered from the greatest ``date_id`` + 1 in date order.
 
     Adds every day after the calendar's last date up to ``as_of`` (or up to
     the greatest date of ``needed``), plus any date of ``needed`` the
-    calendar lacks, earlier ones included.  Existing rows are never
-    renumbered; returns only the new rows.  Running again adds nothing.
+    calendar lacks, earlier ones included.  An empty calendar starts at the
+    first needed date.  Existing rows are never renumbered; returns only the
+    new rows, and running again adds nothing.
+
+    With ``arrival_col`` the needed dates come from several files applied
+    in that order: file k adds the days from the previous files' greatest
+    date up to its own, and ids follow (file, date) as if the files had been
+    processed one at a time.
     """
+    spark = cal.sparkSession
     last = cal.agg(F.max("date")).scalar()
-    if as_of is None and needed is not None:
-        upper = needed.agg(F.max(needed_col)).scalar()
-    elif isinstance(as_of, Column):
-        upper = as_of
+    if arrival_col and needed is not None:
+        per_file = needed.groupBy(F.col(arrival_col).alias("_k")).agg(
+            F.min(needed_col).alias("_lo"), F.max(needed_col).alias("_hi"))
+        # One row per file of the batch: the running maximum is a tiny window.
+        w = Window.orderBy("_k")
+        first_lo = F.first("_lo").over(w.rowsBetween(Window.unboundedPreceding, 0))
+        start = F.coalesce(last, F.date_sub(first_lo, 1))
+        upto = F.greatest(start, F.max("_hi").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        spans = per_file.select("_k", start.alias("_start"), upto.alias("_upto"))
+        spans = spans.select("_k", F.coalesce(
+            F.lag("_upto").over(w), F.col("_start")).alias("_from"), "_upto")
+        ranged = spans.where(F.col("_upto") > F.col("_from")).select(
+            "_k", F.explode(F.sequence(F.date_add("_from", 1), F.col("_upto"))).alias("date"))
+        direct = needed.select(F.col(arrival_col).alias("_k"), F.col(needed_col).alias("date"))
+        candidates = (ranged.unionByName(direct).where(F.col("date").isNotNull())
+                      .groupBy("date").agg(F.min("_k").alias("_k")))
+        missing = candidates.join(cal.select("date"), "date", "left_anti")
+        order = [F.col("_k").asc(), F.col("date").asc()]
     else:
-        upper = F.lit(dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of)
-    bounds = cal.sparkSession.range(1).select(
-        F.date_add(last, 1).alias("lo"), upper.cast("date").alias("hi"))
-    candidates = _day_range(bounds, "lo", "hi")
-    if needed is not None:
-        candidates = candidates.unionByName(
-            needed.select(F.col(needed_col).alias("date")).where(F.col("date").isNotNull()))
-    missing = candidates.distinct().join(cal.select("date"), "date", "left_anti")
+        if as_of is None and needed is not None:
+            upper = needed.agg(F.max(needed_col)).scalar()
+        elif isinstance(as_of, Column):
+            upper = as_of
+        else:
+            upper = F.lit(dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of)
+        first_needed = (needed.agg(F.min(needed_col)).scalar() if needed is not None
+                        else F.lit(None).cast("date"))
+        bounds = spark.range(1).select(
+            F.coalesce(F.date_add(last, 1), first_needed).alias("lo"),
+            upper.cast("date").alias("hi"))
+        candidates = _day_range(bounds, "lo", "hi")
+        if needed is not None:
+            candidates = candidates.unionByName(
+                needed.select(F.col(needed_col).alias("date")).where(F.col("date").isNotNull()))
+        missing = candidates.distinct().join(cal.select("date"), "date", "left_anti")
+        order = key_order(["date"])
     base = cal.agg(F.coalesce(F.max("date_id"), F.lit(0))).scalar()
-    numbered = assign_surrogate_keys(missing, key_order(["date"]), "date_id", start=base)
+    numbered = assign_surrogate_keys(missing.select("date", *(["_k"] if arrival_col else [])),
+                                     order, "date_id", start=base)
     return calendar_rows(numbered, F.col("date_id"), clock)
 
 
@@ -163,18 +195,20 @@ FACT_VALUE_COLUMNS = [
 ]
 
 
-def one_row_per_event(silver: DataFrame) -> DataFrame:
+def one_row_per_event(silver: DataFrame, arrival_col: str | None = None) -> DataFrame:
     """One typed row per ``event_nk``: the greatest actual time (NULL lowest),
     then the greatest delay; rows still tied agree on every fact column.
+    With ``arrival_col`` the earliest file holding the key comes first.
 
     A hash aggregate on the key with map-side partial aggregation, so
     repeated rows collapse before the shuffle and no key's rows are ever
     gathered in one place.
     """
-    ranked = F.struct(F.col("actual_time"), F.col("difference_in_minutes"),
+    first = [(-F.col(arrival_col)).alias("_first")] if arrival_col else []
+    ranked = F.struct(*first, F.col("actual_time"), F.col("difference_in_minutes"),
                       *[F.col(c) for c in FACT_VALUE_COLUMNS])
     return (silver.groupBy("event_nk").agg(F.max(ranked).alias("_r"))
-            .select("event_nk", "_r.*"))
+            .select("event_nk", "_r.*").drop("_first"))
 
 
 def resolve_fact(events: DataFrame, dim_stations: DataFrame, dim_operators: DataFrame,

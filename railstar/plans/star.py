@@ -50,13 +50,18 @@ def read_fact(store: Store) -> DataFrame:
     return store.read("fact_trains", schemas.FACT_SCHEMA)
 
 
+DIMENSION_TABLES = {
+    "stations": ("dim_stations", schemas.DIM_STATIONS_SCHEMA),
+    "operators": ("dim_operators", schemas.DIM_OPERATORS_SCHEMA),
+    "trains": ("dim_trains", schemas.DIM_TRAINS_SCHEMA),
+    "date": ("dim_date", schemas.DIM_DATE_SCHEMA),
+}
+
+
 def read_dims(store: Store) -> dict[str, DataFrame]:
-    return {
-        "stations": store.read("dim_stations", schemas.DIM_STATIONS_SCHEMA),
-        "operators": store.read("dim_operators", schemas.DIM_OPERATORS_SCHEMA),
-        "trains": store.read("dim_trains", schemas.DIM_TRAINS_SCHEMA),
-        "date": store.read("dim_date", schemas.DIM_DATE_SCHEMA),
-    }
+    """The four dimensions; a dimension not written yet reads as empty."""
+    return {key: store.read_or_empty(name, schema)
+            for key, (name, schema) in DIMENSION_TABLES.items()}
 
 
 def write_dimensions(store: Store, silver: DataFrame, lookup: DataFrame, clock=None) -> None:
@@ -84,30 +89,36 @@ def build_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=None) -
     return read_fact(store)
 
 
-def increment_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=None) -> DataFrame:
+def increment_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=None,
+                   arrival_col: str | None = None) -> DataFrame:
     """Later run: extend dimensions and calendar with continuing ids, then
     append one fact row per event key not yet in the fact.
 
     Existing ids and fact rows never change, and a rerun on the same input
-    adds nothing, since every key it brings is then already present.
+    adds nothing, since every key it brings is then already present.  With
+    ``arrival_col`` (each row's file position) the batch holds several files
+    and ids, calendar days and kept rows are exactly those of applying the
+    files one at a time.  New members are numbered from checkpointed
+    frames, so each append reads nothing of the table it extends.
     """
     dims = read_dims(store)
-    store.append("dim_stations", store.stage(
-        extend_dim_stations(dims["stations"], silver, lookup, clock), "dim_stations"))
-    store.append("dim_operators", store.stage(
-        extend_dimension(dims["operators"], silver, schemas.OPERATOR_KEY, "operator_id", clock),
-        "dim_operators"))
-    store.append("dim_trains", store.stage(
-        extend_dimension(dims["trains"], silver, schemas.TRAIN_KEY, "train_id", clock),
-        "dim_trains"))
-    store.append("dim_date", store.stage(
-        extend_dim_date(dims["date"], needed=silver, needed_col="departure_date", clock=clock),
-        "dim_date"))
+    extensions = {
+        "dim_stations": extend_dim_stations(dims["stations"], silver, lookup, clock, arrival_col),
+        "dim_operators": extend_dimension(dims["operators"], silver, schemas.OPERATOR_KEY,
+                                          "operator_id", clock, arrival_col),
+        "dim_trains": extend_dimension(dims["trains"], silver, schemas.TRAIN_KEY,
+                                       "train_id", clock, arrival_col),
+        "dim_date": extend_dim_date(dims["date"], needed=silver, needed_col="departure_date",
+                                    clock=clock, arrival_col=arrival_col),
+    }
+    for name, rows in extensions.items():
+        store.append(name, rows)
     dims = read_dims(store)
-    candidates = anti_join_new_rows(one_row_per_event(silver), read_fact(store), "event_nk")
+    existing = store.read_or_empty("fact_trains", schemas.FACT_SCHEMA)
+    candidates = anti_join_new_rows(one_row_per_event(silver, arrival_col), existing, "event_nk")
     fact = resolve_fact(candidates, dims["stations"], dims["operators"], dims["trains"],
                         dims["date"])
-    store.append("fact_trains", store.stage(_with_partition(fact), "fact"), [FACT_PARTITION])
+    store.append("fact_trains", _with_partition(fact), [FACT_PARTITION])
     return read_fact(store)
 
 
