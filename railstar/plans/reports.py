@@ -42,19 +42,24 @@ from railstar.store import Store
 # Event key of a landed row for upserts: run, station, event type, scheduled time.
 EVENT_KEY = ["departureDate", "trainNumber", "stationShortCode", "type", "scheduledTime"]
 RUN_KEY = ["departureDate", "trainNumber"]
-FILE_ORDER = [F.col("file_modified_at"), F.col("source_file")]
+FILE_ORDER = ["file_modified_at", "source_file"]
 
 
 def current_events(landed: DataFrame) -> DataFrame:
     """One row per event key: the row of the last landed file holding it
     (files ordered by modification time, then path)."""
-    return latest_per_key(landed, EVENT_KEY, FILE_ORDER)
+    return latest_per_key(landed, EVENT_KEY, [F.col(c) for c in FILE_ORDER])
 
 
 CURRENT_EVENTS_SQL = """
 current AS (SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY departureDate, trainNumber, stationShortCode, "type",
-                               scheduledTime ORDER BY file_modified_at DESC, source_file DESC) AS rn
+                               scheduledTime ORDER BY file_modified_at DESC, source_file DESC,
+                               trainCategory DESC NULLS LAST, trainType DESC NULLS LAST,
+                               commuterLineID DESC NULLS LAST, trainStopping DESC NULLS LAST,
+                               commercialStop DESC NULLS LAST, actualTime DESC NULLS LAST,
+                               differenceInMinutes DESC NULLS LAST, operatorUICCode DESC NULLS LAST,
+                               operatorShortCode DESC NULLS LAST, cancelled DESC NULLS LAST) AS rn
   FROM timetable_events) WHERE rn = 1)"""
 
 # ---------------------------------------------------------------- upsert of landed files

@@ -13,7 +13,7 @@ def epoch_s(col: str) -> str:
 
 # Exact half-to-even rounding of S / D for integers S and D > 0.
 def half_even_ratio(s: str, d: str) -> str:
-    r = f"((({s}) % ({d})) + ({d})) % ({d})"
+    r = f"(((({s}) % ({d})) + ({d})) % ({d}))"
     q = f"((({s}) - {r}) // ({d}))"
     return (f"({q} + CASE WHEN 2 * {r} > ({d}) THEN 1 WHEN 2 * {r} < ({d}) THEN 0 "
             f"WHEN {q} % 2 <> 0 THEN 1 ELSE 0 END)")
