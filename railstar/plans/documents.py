@@ -136,20 +136,28 @@ def missing_days_report(spark: SparkSession, tables: str, start: str = "2024-01-
 
 # ---------------------------------------------------------------- archive backfill
 
-def archive_backfill(docs: DataFrame, output: str, files_per_day: int = 1) -> None:
+def archive_backfill(docs: DataFrame, output: str, rows_per_file: int = 2_000_000) -> None:
     """Write every document's events as Snappy Parquet partitioned by day.
 
     Childless documents keep one row of NULL stop fields.  Rows are
-    shuffled on (day, salt) so each day is written by ``files_per_day``
-    tasks, giving a few large files per day instead of one per input file;
-    raise ``files_per_day`` for days too large for one task.  The output
-    is written only from the inputs: days already in the folder are
-    replaced, other days are left alone.
+    shuffled on (day, salt), where each day gets ceil(rows / rows_per_file)
+    salt values, so a normal day is written as one large file by one task
+    and a hot day is split over as many tasks as its size needs, never one
+    file per input file.  The per-day row counts are one small row per day.
+    The output is written only from the inputs: days already in the folder
+    are replaced, other days are left alone.
     """
     rows = flatten_records_outer(docs)
+    # Rows per day from the array sizes alone (a childless document is one
+    # row); one row per calendar day, so broadcasting it is bounded by the
+    # span of days, not by the data volume.
+    n_rows = F.greatest(F.coalesce(F.size("timeTableRows"), F.lit(0)), F.lit(1))
+    per_day = docs.groupBy("departureDate").agg(
+        F.ceil(F.sum(n_rows) / F.lit(rows_per_file)).cast("int").alias("_buckets"))
+    sized = rows.join(F.broadcast(per_day), "departureDate", "left")
     salt = F.pmod(F.xxhash64("trainNumber", "stationShortCode", "scheduledTime", "type"),
-                  F.lit(files_per_day))
-    (rows.repartition(F.col("departureDate"), salt)
+                  F.col("_buckets"))
+    (sized.repartition(F.col("departureDate"), salt).drop("_buckets")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("departureDate").parquet(output))
 

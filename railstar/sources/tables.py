@@ -31,15 +31,30 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
     return scan_parquet(spark, table_path(folder, name), schema or TABLE_SCHEMAS.get(name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer splits than there are cores.
+
+    Parquet splits at row groups, so one large row group is read by one
+    task and everything fused after it runs there too.  A round-robin
+    repartition then lets all cores share the per-row work.  Inputs that
+    already have enough splits (any large data set) are left as they are,
+    so no extra shuffle is added at scale.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
+
+
 def landed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Flat timetable events with the file each row landed in."""
-    return read_table(spark, folder, "timetable_events")
+    return spread(read_table(spark, folder, "timetable_events"))
 
 
 def train_documents(spark: SparkSession, folder: str,
                     schema=schemas.TRAIN_DOC_SCHEMA) -> DataFrame:
     """Nested train documents, pruned to the fields of ``schema``."""
-    return read_table(spark, folder, "train_runs", schema)
+    return spread(read_table(spark, folder, "train_runs", schema))
 
 
 def station_points(spark: SparkSession, folder: str) -> DataFrame:
