@@ -63,15 +63,18 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFra
 
 
 def merge_upsert(store: Store, name: str, source: DataFrame, keys: list[str],
-                 partition_by: list[str]) -> None:
+                 partition_by: list[str], check: bool = True) -> None:
     """Upsert ``source`` into a stored table on ``keys``.
 
-    Rejects a source holding different rows for one key.  Only partitions
-    that receive source rows are read, merged, staged and replaced; a key
-    must therefore map to one partition (partition columns derive from it).
+    Rejects a source holding different rows for one key (exact repeats
+    count once); ``check=False`` skips that for a source already known to
+    hold one row per key.  Only partitions that receive source rows are
+    read, merged, staged and replaced; a key must therefore map to one
+    partition (partition columns derive from it).
     """
-    source = source.dropDuplicates()
-    reject_conflicts(source, keys)
+    if check:
+        source = source.dropDuplicates()
+        reject_conflicts(source, keys)
     if not store.exists(name):
         store.replace_partitions(name, source, partition_by)
         return

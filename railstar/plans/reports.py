@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from railstar import schemas
 from railstar.functions import (
+    iso_week,
+    iso_week_year,
     month_start,
     natural_key_hash,
     parse_date,
@@ -23,7 +25,7 @@ from railstar.functions import (
 from railstar.operators.joins import broadcast_if_small
 from railstar.operators.network import bfs_hops, connected_components, event_order, station_edges
 from railstar.operators.star import fact_with_natural_values, station_names
-from railstar.operators.upsert import latest_per_key, merge_upsert, reject_conflicts
+from railstar.operators.upsert import DuplicateSourceKeyError, latest_per_key, merge_upsert
 from railstar.plans import sql_parts as q
 from railstar.plans.star import (
     TYPED_ALL_SQL,
@@ -79,12 +81,30 @@ def upsert_landed_files(store: Store, name: str, landed: DataFrame) -> None:
     key reject the whole set.  Across files the last one (by modification
     time, then path) wins, which is what applying them one by one gives;
     the winners then replace their keys in the table, month by month.
+
+    One aggregate per (key, file) yields the least and greatest row, which
+    differ exactly when the file conflicts on that key; a second aggregate
+    per key keeps the last file's row and whether any file conflicted.
+    Both combine map-side, so neither repeats nor a hot file gather in one
+    task.  The winners are staged once and checked before the table changes.
     """
-    distinct_rows = landed.dropDuplicates()
-    reject_conflicts(distinct_rows, EVENT_KEY, ["source_file"])
-    winners = current_events(distinct_rows).withColumn(
+    value_cols = [c for c in landed.columns if c not in EVENT_KEY]
+    row = F.struct(*[F.col(c) for c in value_cols])
+    per_file = landed.groupBy(*EVENT_KEY, "source_file", "file_modified_at").agg(
+        F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    ranked = F.struct(F.col("file_modified_at").alias("_t"), F.col("source_file").alias("_f"),
+                      F.col("_hi").alias("_row"))
+    winners = per_file.groupBy(*EVENT_KEY).agg(
+        F.max(ranked).alias("_best"),
+        F.max(~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"))
+    staged = store.stage(winners.select(*EVENT_KEY, "_best._row.*", "_conflict"), "upsert")
+    bad = staged.where("_conflict").select(*EVENT_KEY).limit(5).collect()
+    if bad:
+        raise DuplicateSourceKeyError(
+            f"a landed file holds different rows for the same key, e.g. {[r.asDict() for r in bad]}")
+    rows = staged.select(*landed.columns).withColumn(
         "departure_month", F.trunc(parse_date("departureDate"), "month"))
-    merge_upsert(store, name, winners, EVENT_KEY, ["departure_month"])
+    merge_upsert(store, name, rows, EVENT_KEY, ["departure_month"], check=False)
 
 
 def merged_events(spark: SparkSession, tables: str, cutoff: str = "2025-07-01") -> DataFrame:
@@ -546,3 +566,76 @@ def incremental_matches_full(spark: SparkSession, tables: str, split: str = "202
 def _dim_args(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {"dim_stations": dims["stations"], "dim_operators": dims["operators"],
             "dim_trains": dims["trains"], "dim_date": dims["date"]}
+
+
+# ---------------------------------------------------------------- dwell times and punctuality
+
+def dwell_times(events: DataFrame) -> DataFrame:
+    """Scheduled and actual dwell time per station: an ARRIVAL followed, in
+    the same run, by a DEPARTURE at the same station."""
+    w = Window.partitionBy(*RUN_KEY).orderBy(*event_order())
+    sched, actual = parse_timestamp("scheduledTime"), parse_timestamp("actualTime")
+    nxt = F.lead(F.struct(F.col("type").alias("type"), F.col("stationShortCode").alias("station"),
+                          sched.alias("t"), actual.alias("a"))).over(w)
+    steps = events.select("type", "stationShortCode", sched.alias("t"), actual.alias("a"),
+                          nxt.alias("n"))
+    stops = steps.where((F.col("type") == "ARRIVAL") & (F.col("n.type") == "DEPARTURE")
+                        & (F.col("n.station") == F.col("stationShortCode"))).select(
+        F.col("stationShortCode").alias("station_short_code"),
+        seconds_between("n.t", "t").alias("sched_s"), seconds_between("n.a", "a").alias("act_s"))
+    return stops.groupBy("station_short_code").agg(
+        F.count(F.lit(1)).alias("stops"),
+        (F.avg("sched_s") / 60).alias("mean_scheduled_dwell_minutes"),
+        (F.avg("act_s") / 60).alias("mean_actual_dwell_minutes"),
+        F.count("act_s").alias("measured"))
+
+
+STATION_DWELL_SQL = f"""WITH {CURRENT_EVENTS_SQL},
+o AS (SELECT *, {q.ts('scheduledTime')} AS t, {q.ts('actualTime')} AS a,
+             CASE WHEN "type" = 'ARRIVAL' THEN 0 ELSE 1 END AS r FROM current),
+l AS (SELECT *, lead("type") OVER w AS nt, lead(stationShortCode) OVER w AS ns,
+             lead(t) OVER w AS ntt, lead(a) OVER w AS na
+      FROM o WINDOW w AS (PARTITION BY departureDate, trainNumber ORDER BY t, r, stationShortCode)),
+s AS (SELECT stationShortCode AS station_short_code, date_diff('second', t, ntt) AS sched_s,
+             date_diff('second', a, na) AS act_s
+      FROM l WHERE "type" = 'ARRIVAL' AND nt = 'DEPARTURE' AND ns = stationShortCode)
+SELECT station_short_code, count(*) AS stops, avg(sched_s) / 60 AS mean_scheduled_dwell_minutes,
+       avg(act_s) / 60 AS mean_actual_dwell_minutes, count(act_s) AS measured
+FROM s GROUP BY ALL"""
+
+
+def station_dwell_times(spark: SparkSession, tables: str) -> DataFrame:
+    """How long trains stand at each station, scheduled versus actual."""
+    return dwell_times(current_events(landed_events(spark, tables)))
+
+
+# Reported delay at or above this many minutes makes an arrival late.
+LATE_MINUTES = 3
+
+
+def punctuality(events: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
+    """Arrivals, late arrivals and mean reported delay per operator and ISO week."""
+    arrivals = events.where(F.col("type") == "ARRIVAL")
+    dep = parse_date("departureDate")
+    return arrivals.groupBy(F.col("operatorShortCode").alias("operator_short_code"),
+                            iso_week_year(dep).alias("week_year"),
+                            iso_week(dep).alias("week")).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count("differenceInMinutes").alias("reported"),
+        F.count(F.when(F.col("differenceInMinutes") >= late_minutes, 1)).alias("late"),
+        F.avg("differenceInMinutes").alias("mean_delay"))
+
+
+OPERATOR_PUNCTUALITY_SQL = f"""WITH {CURRENT_EVENTS_SQL}
+SELECT operatorShortCode AS operator_short_code,
+       CAST(isoyear(CAST(departureDate AS DATE)) AS INTEGER) AS week_year,
+       CAST(week(CAST(departureDate AS DATE)) AS INTEGER) AS week,
+       count(*) AS arrivals, count(differenceInMinutes) AS reported,
+       count(*) FILTER (WHERE differenceInMinutes >= {LATE_MINUTES}) AS late,
+       avg(differenceInMinutes) AS mean_delay
+FROM current WHERE "type" = 'ARRIVAL' GROUP BY ALL"""
+
+
+def operator_punctuality(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly punctuality per operator over the latest version of each event."""
+    return punctuality(current_events(landed_events(spark, tables)))
