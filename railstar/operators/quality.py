@@ -1,4 +1,4 @@
-"""Guards and profiles: column contracts, emptiness, batch profiles, top-k."""
+"""Guards and profiles: column checks, emptiness, batch profiles, top-k."""
 
 from __future__ import annotations
 
@@ -9,20 +9,20 @@ from railstar import schemas
 from railstar.functions import parse_date
 
 
-class ColumnContractError(ValueError):
-    """A batch's column names do not match the feed contract."""
+class ColumnMismatchError(ValueError):
+    """A batch's column names do not match the feed columns."""
 
 
 class EmptyBatchError(ValueError):
     """A load found no rows to write."""
 
 
-def column_contract(actual: list[str], expected: list[str] = schemas.FEED_COLUMNS
-                    ) -> list[tuple[str, str]]:
+def column_report(actual: list[str], expected: list[str] = schemas.FEED_COLUMNS
+                  ) -> list[tuple[str, str]]:
     """(name, status) for the union of names: ``ok``, ``missing`` or ``extra``.
 
     Names compare exactly; order and types are ignored.  Expected names come
-    first in contract order, then extra names in frame order.
+    first in feed order, then extra names in frame order.
     """
     actual_set, expected_set = set(actual), set(expected)
     rows = [(c, "ok" if c in actual_set else "missing") for c in expected]
@@ -31,20 +31,20 @@ def column_contract(actual: list[str], expected: list[str] = schemas.FEED_COLUMN
 
 
 def check_columns(df: DataFrame, expected: list[str] = schemas.FEED_COLUMNS) -> DataFrame:
-    """The column contract of ``df`` as a two-column frame (column_name, status)."""
-    rows = column_contract(df.columns, expected)
+    """The column report of ``df`` as a two-column frame (column_name, status)."""
+    rows = column_report(df.columns, expected)
     return df.sparkSession.createDataFrame(rows, "column_name string, status string")
 
 
 def require_columns(df: DataFrame, expected: list[str] = schemas.FEED_COLUMNS,
                     allowed_extra: list[str] = ()) -> DataFrame:
-    """Pass ``df`` through if its names equal the contract as a set (plus the
+    """Pass ``df`` through if its names equal the feed columns as a set (plus the
     allowed extras); otherwise raise, naming missing and extra columns."""
-    report = column_contract(df.columns, expected)
+    report = column_report(df.columns, expected)
     missing = [c for c, s in report if s == "missing"]
     extra = [c for c, s in report if s == "extra" and c not in set(allowed_extra)]
     if missing or extra:
-        raise ColumnContractError(f"column contract failed: missing={missing} extra={extra}")
+        raise ColumnMismatchError(f"column check failed: missing={missing} extra={extra}")
     return df
 
 

@@ -66,7 +66,7 @@ FROM train_runs
 
 
 def conformed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Document top level aligned to the 15-column feed contract."""
+    """Document top level aligned to the 15 feed columns."""
     return conform_schema(train_documents(spark, tables), schemas.FEED_SCHEMA)
 
 

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that state what
+"""Shared fragments of the expected-result SQL (DuckDB dialect) that state what
 queries return.  Tests run them over the same Parquet tables, registered as
 views under their table names, and compare results with the Spark jobs."""
 

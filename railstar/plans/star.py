@@ -268,7 +268,7 @@ def first_run_flag(spark: SparkSession, tables: str, name: str = FIRST_RUN_FLAG)
     return lookup_parameter(job_parameters(spark, tables), name)
 
 
-# Reference SQL: the fact of a first run over all landed events.
+# Expected-result SQL: the fact of a first run over all landed events.
 TYPED_ALL_SQL = f"""
 typed AS (SELECT {q.silver_select()} FROM timetable_events,
           {q.batch_mean('timetable_events')} mean_delay)"""

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force, exact values
+"""Queries without expected-result SQL, checked against brute force, exact values
 or held-out accuracy."""
 
 from __future__ import annotations

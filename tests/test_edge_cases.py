@@ -21,9 +21,9 @@ from railstar.operators.incremental import (
 )
 from railstar.operators.keys import assign_surrogate_keys, key_order
 from railstar.operators.quality import (
-    ColumnContractError,
+    ColumnMismatchError,
     EmptyBatchError,
-    column_contract,
+    column_report,
     require_columns,
 )
 from railstar.operators.shape import flatten_records, flatten_records_outer
@@ -213,16 +213,16 @@ def test_skip_loaded_files(spark):
     assert sorted(r.file_path for r in skip_loaded_files(files, log).collect()) == ["B", "C"]
 
 
-def test_column_contract():
+def test_column_report():
     feed_cols = list(schemas.FEED_COLUMNS)
-    assert all(s == "ok" for _, s in column_contract(list(reversed(feed_cols))))
-    report = dict(column_contract(feed_cols[1:] + ["extra"]))
+    assert all(s == "ok" for _, s in column_report(list(reversed(feed_cols))))
+    report = dict(column_report(feed_cols[1:] + ["extra"]))
     assert report["departureDate"] == "missing" and report["extra"] == "extra"
 
 
 def test_require_columns_names_them(spark):
     df = feed(spark, [feed_row()]).drop("cancelled").withColumn("bogus", F.lit(1))
-    with pytest.raises(ColumnContractError, match="cancelled.*bogus"):
+    with pytest.raises(ColumnMismatchError, match="cancelled.*bogus"):
         require_columns(df)
 
 
