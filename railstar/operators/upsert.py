@@ -78,10 +78,9 @@ def merge_upsert(store: Store, name: str, source: DataFrame, keys: list[str],
     if not store.exists(name):
         store.replace_partitions(name, source, partition_by)
         return
-    target = store.read(name)
-    touched = source.select(*partition_by).distinct()
-    affected = target.join(touched, partition_by, "left_semi")
-    merged = merge_rows(affected, source.select(*target.columns), keys)
+    columns = store.read(name).columns
+    affected = store.read_partitions(name, source.select(*partition_by))
+    merged = merge_rows(affected, source.select(*columns), keys)
     store.rewrite(name, merged, partition_by)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from railstar import schemas
 from railstar.operators.enrich import to_silver
 from railstar.operators.incremental import parameter_value
-from railstar.operators.joins import anti_join_new_rows
+from railstar.functions import utc_date
 from railstar.operators.star import (
     build_dim_date,
     build_dim_date_for,
@@ -114,8 +114,15 @@ def increment_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=Non
     for name, rows in extensions.items():
         store.append(name, rows)
     dims = read_dims(store)
-    existing = store.read_or_empty("fact_trains", schemas.FACT_SCHEMA)
-    candidates = anti_join_new_rows(one_row_per_event(silver, arrival_col), existing, "event_nk")
+    # An event key fixes its scheduled month, so only the fact partitions of
+    # the batch's months can hold its keys: read just those.
+    batch = one_row_per_event(silver, arrival_col).withColumn(
+        FACT_PARTITION, F.trunc(utc_date("scheduled_time"), "month"))
+    if store.exists("fact_trains"):
+        existing = store.read_partitions("fact_trains", batch.select(FACT_PARTITION))
+        batch = batch.join(existing.select("event_nk", FACT_PARTITION),
+                           ["event_nk", FACT_PARTITION], "left_anti")
+    candidates = batch.drop(FACT_PARTITION)
     fact = resolve_fact(candidates, dims["stations"], dims["operators"], dims["trains"],
                         dims["date"])
     store.append("fact_trains", _with_partition(fact), [FACT_PARTITION])

@@ -43,6 +43,22 @@ class Store:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
+    def read_partitions(self, name: str, values: DataFrame) -> DataFrame:
+        """Read only the partitions whose partition-column values occur in
+        ``values`` (a frame of those columns).
+
+        The distinct values are few (one per partition touched), so they are
+        taken to the driver and become a literal filter that prunes the
+        listing: untouched partitions are never opened.
+        """
+        cond = F.lit(False)
+        for row in values.distinct().collect():
+            term = F.lit(True)
+            for c, v in zip(values.columns, row):
+                term = term & (F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
+            cond = cond | term
+        return self.read(name).where(cond)
+
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name)).schema
