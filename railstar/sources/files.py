@@ -35,8 +35,10 @@ def scan_csv(spark: SparkSession, path: str,
              schema: T.StructType = schemas.STATION_LOOKUP_SCHEMA) -> DataFrame:
     """Read a CSV file with a header line; columns are text.
 
-    Quotes escape quotes, so names with commas or quotes survive, and an empty
-    quoted field reads back as the empty string rather than NULL.
+    Quotes escape quotes, so names with commas or quotes survive, and spaces
+    are kept.  An empty unquoted field is NULL while an empty quoted field
+    (``""``) is the empty string: the NULL marker is a character that never
+    occurs in text, so only a field with no characters at all reads as NULL.
     """
     return (spark.read.schema(schema)
             .option("header", True)
@@ -44,6 +46,8 @@ def scan_csv(spark: SparkSession, path: str,
             .option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
             .option("enforceSchema", False)
             .csv(path))
 
@@ -55,12 +59,13 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 def read_landing(spark: SparkSession, path: str,
                  schema: T.StructType = schemas.FEED_SCHEMA) -> DataFrame:
-    """Read landed flat event files, adding where each row landed.
+    """Read landed flat event files (any depth below ``path``), adding where
+    each row landed.
 
     ``source_file`` and ``file_modified_at`` come from the scan's hidden
     ``_metadata`` column, so no per-file driver loop is needed.
     """
-    df = spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
     return df.select(
         *schema.fieldNames(),
         F.col("_metadata.file_path").alias("source_file"),
