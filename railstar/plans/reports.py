@@ -639,3 +639,52 @@ FROM current WHERE "type" = 'ARRIVAL' GROUP BY ALL"""
 def operator_punctuality(spark: SparkSession, tables: str) -> DataFrame:
     """Weekly punctuality per operator over the latest version of each event."""
     return punctuality(current_events(landed_events(spark, tables)))
+
+
+# ---------------------------------------------------------------- late corrections
+
+def late_corrections(landed: DataFrame) -> DataFrame:
+    """Per landed file: rows that change an event already landed in an earlier file.
+
+    Copies of a row inside one file collapse first (one aggregate per key and
+    file), so the window per event key only sees one version per file.  A
+    version is a correction when an earlier file held the key with another
+    actual time or reported delay.
+    """
+    version = landed.groupBy(*EVENT_KEY, "source_file", "file_modified_at").agg(
+        F.max(F.struct("actualTime", "differenceInMinutes")).alias("v"))
+    w = Window.partitionBy(*EVENT_KEY).orderBy("file_modified_at", "source_file")
+    prev = F.lag("v").over(w)
+    steps = version.select("source_file", F.col("v.actualTime").alias("actual"),
+                           F.col("v.differenceInMinutes").alias("delay"), prev.alias("p"))
+    changed_actual = ~F.col("actual").eqNullSafe(F.col("p.actualTime"))
+    changed_delay = ~F.col("delay").eqNullSafe(F.col("p.differenceInMinutes"))
+    corrections = steps.where(F.col("p").isNotNull() & (changed_actual | changed_delay))
+    return corrections.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("corrections"),
+        F.count(F.when(changed_actual, 1)).alias("changed_actual"),
+        F.count(F.when(changed_delay, 1)).alias("changed_delay"),
+        F.sum(F.abs(F.col("delay") - F.col("p.differenceInMinutes"))).cast("long")
+        .alias("delay_shift_minutes"))
+
+
+LATE_CORRECTIONS_SQL = """
+WITH v AS (SELECT departureDate, trainNumber, stationShortCode, "type", scheduledTime, source_file,
+                  file_modified_at,
+                  arg_max_null(actualTime, (actualTime, differenceInMinutes)) AS actual,
+                  arg_max_null(differenceInMinutes, (actualTime, differenceInMinutes)) AS delay
+           FROM timetable_events GROUP BY ALL),
+l AS (SELECT *, lag(actual) OVER w AS pa, lag(delay) OVER w AS pd, row_number() OVER w AS rn
+      FROM v WINDOW w AS (PARTITION BY departureDate, trainNumber, stationShortCode, "type",
+                          scheduledTime ORDER BY file_modified_at, source_file))
+SELECT source_file, count(*) AS corrections,
+       count(*) FILTER (WHERE actual IS DISTINCT FROM pa) AS changed_actual,
+       count(*) FILTER (WHERE delay IS DISTINCT FROM pd) AS changed_delay,
+       CAST(sum(abs(delay - pd)) AS BIGINT) AS delay_shift_minutes
+FROM l WHERE rn > 1 AND (actual IS DISTINCT FROM pa OR delay IS DISTINCT FROM pd)
+GROUP BY source_file"""
+
+
+def late_correction_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How many rows of each landed file correct events landed earlier."""
+    return late_corrections(landed_events(spark, tables))
