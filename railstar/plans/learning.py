@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from railstar.functions import parse_date, parse_timestamp, utc_hour
 from railstar.plans.reports import current_events
+from railstar.session import shared_dir
 from railstar.sources.tables import landed_events
 
 DELAY_FEATURES = ["station", "hour", "weekday", "operator", "category"]
@@ -49,8 +50,9 @@ def event_features(events: DataFrame) -> DataFrame:
 
 
 def _encoder(features: list[str]) -> list:
-    stages = [StringIndexer(inputCol=f, outputCol=f"{f}_ix", handleInvalid="keep")
-              for f in features]
+    # One indexer over all columns finds every column's categories in one pass.
+    stages = [StringIndexer(inputCols=features, outputCols=[f"{f}_ix" for f in features],
+                            handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{f}_ix" for f in features],
                                 outputCols=[f"{f}_vec" for f in features],
                                 handleInvalid="keep"))
@@ -75,9 +77,15 @@ def fit_cancellation_model(train: DataFrame) -> PipelineModel:
 
 
 def arrival_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Current version of every ARRIVAL event, with features."""
+    """Current version of every ARRIVAL event, with features.
+
+    Checkpointed to the shared folder: fitting makes several passes (category
+    indexing, then the solver), and each would otherwise recompute the
+    latest row per key.
+    """
+    shared_dir(spark)
     ev = current_events(landed_events(spark, tables)).where(F.col("type") == "ARRIVAL")
-    return event_features(ev)
+    return event_features(ev).checkpoint()
 
 
 def delay_prediction(spark: SparkSession, tables: str) -> DataFrame:
@@ -105,8 +113,10 @@ def delay_model_accuracy(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stop_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Current version of every scheduled stop event, with features."""
-    return event_features(current_events(landed_events(spark, tables)))
+    """Current version of every scheduled stop event, with features
+    (checkpointed, as :func:`arrival_rows`)."""
+    shared_dir(spark)
+    return event_features(current_events(landed_events(spark, tables))).checkpoint()
 
 
 def cancellation_risk(spark: SparkSession, tables: str) -> DataFrame:
