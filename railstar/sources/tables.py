@@ -31,19 +31,26 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
     return scan_parquet(spark, table_path(folder, name), schema or TABLE_SCHEMAS.get(name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer splits than there are cores.
-
-    Parquet splits at row groups, so one large row group is read by one
-    task and everything fused after it runs there too.  A round-robin
-    repartition then lets all cores share the per-row work.  Inputs that
-    already have enough splits (any large data set) are left as they are,
-    so no extra shuffle is added at scale.
+# Inputs read in fewer splits than this are spread over the cores.
+FEW_SPLITS = 4
+# ... into at most this many partitions (they hold a few hundred MB at most).
+SPREAD_PARTITIONS = 64
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in only a few splits.
+
+    Parquet splits at row groups, so a file with one large row group is read
+    by one task and everything fused after it runs there too.  Such an input
+    is small (a few splits hold a few hundred MB at most), so a round-robin
+    repartition over the cores is cheap and lets them share the per-row
+    work.  Inputs with more splits, which is any large data set, are left
+    as they are, so no extra shuffle is added at scale.
     """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
-    return df
+    if df.rdd.getNumPartitions() >= FEW_SPLITS:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(cores, SPREAD_PARTITIONS)))
 
 
 def landed_events(spark: SparkSession, folder: str) -> DataFrame:
