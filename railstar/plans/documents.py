@@ -82,14 +82,16 @@ def missing_days(docs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
                        iso_week("date").alias("week"))
 
 
-def weekly_extract(docs: DataFrame, as_of: dt.date | str, output: str | None = None
-                   ) -> tuple[DataFrame, DataFrame]:
+def weekly_extract(docs: DataFrame, as_of: dt.date | str, output: str | None = None,
+                   missing_report: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Flatten the documents of the last complete week before ``as_of``.
 
     Returns (rows labelled with ISO week-year and week, days of that week
     without any document).  With ``output`` the rows are written as Parquet
     partitioned by ``week_year`` and ``week``; rerunning a week replaces
-    that week's partition only.
+    that week's partition only.  With ``missing_report`` the days without
+    documents are written there too (at most seven rows), so a partial week
+    is never taken for a whole one.
     """
     lo, hi = previous_week_bounds(as_of)
     week = docs.where(F.col("departureDate").between(lo.isoformat(), hi.isoformat())
@@ -100,6 +102,8 @@ def weekly_extract(docs: DataFrame, as_of: dt.date | str, output: str | None = N
     if output is not None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("week_year", "week").parquet(output))
+    if missing_report is not None:
+        gaps.coalesce(1).write.mode("overwrite").parquet(missing_report)
     return rows, gaps
 
 
@@ -112,11 +116,12 @@ FROM (SELECT *, unnest(timeTableRows) AS e FROM train_runs
 
 def weekly_extract_rows(spark: SparkSession, tables: str,
                         as_of: dt.date | str = "2025-06-04") -> DataFrame:
-    """The weekly extract written as week-labelled Parquet and read back."""
-    out = new_work_dir(spark, "weekly")
-    _, gaps = weekly_extract(train_documents(spark, tables), as_of, out)
-    gaps.collect()  # the report of missing days is small: at most seven rows
-    return spark.read.parquet(out).select(
+    """The weekly extract written as week-labelled Parquet and read back; the
+    week's days without documents are written as a report beside it."""
+    work = new_work_dir(spark, "weekly")
+    weekly_extract(train_documents(spark, tables), as_of, f"{work}/rows",
+                   f"{work}/missing_days")
+    return spark.read.parquet(f"{work}/rows").select(
         *schemas.FEED_COLUMNS, F.col("week_year").cast("int"), F.col("week").cast("int"))
 
 

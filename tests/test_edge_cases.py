@@ -454,3 +454,14 @@ def test_fact_keeps_one_row_per_key(spark):
                            feed_row(actualTime=None)])
     rows = one_row_per_event(silver).collect()
     assert len(rows) == 1 and rows[0].actual_time == dt.datetime(2025, 3, 3, 10, 3)
+
+
+def test_weekly_extract_reports_missing_days(spark, tmp_path):
+    from railstar.plans.documents import weekly_extract
+    d = docs(spark, [(1, day, 10, "op", "T", "C", "", False, [stop("AAA")])
+                     for day in ["2025-05-26", "2025-05-27", "2025-05-29", "2025-05-30",
+                                 "2025-05-31", "2025-06-01"]])
+    rows, _ = weekly_extract(d, "2025-06-04", str(tmp_path / "rows"), str(tmp_path / "gaps"))
+    assert rows.count() == 6
+    gaps = spark.read.parquet(str(tmp_path / "gaps")).collect()
+    assert [(g.date, g.week_year, g.week) for g in gaps] == [(dt.date(2025, 5, 28), 2025, 22)]
