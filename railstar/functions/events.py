@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railstar.functions.times import _col, utc_hour, utc_text
+from railstar.functions.times import _col, utc_hour, utc_text, utc_wall_clock
 
 # Separator between the parts of the natural event key.
 KEY_SEPARATOR = "||"
@@ -27,9 +27,13 @@ def natural_key_hash(train_number: str | Column, station: str | Column,
     )
 
 
-def event_hour(actual: str | Column, scheduled: str | Column) -> Column:
-    """UTC hour of the actual time, else of the scheduled time."""
-    return utc_hour(F.coalesce(_col(actual), _col(scheduled))).cast("int")
+def event_hour(actual: str | Column, scheduled: str | Column, tz: str | None = None) -> Column:
+    """Hour of the actual time, else of the scheduled time: in UTC, or in the
+    time zone ``tz`` (e.g. ``Europe/Helsinki``) for local-time reports."""
+    instant = F.coalesce(_col(actual), _col(scheduled))
+    if tz is None:
+        return utc_hour(instant).cast("int")
+    return F.hour(F.from_utc_timestamp(utc_wall_clock(instant), tz)).cast("int")
 
 
 def default_flag(c: str | Column, default: bool = False) -> Column:

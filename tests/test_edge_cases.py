@@ -465,3 +465,13 @@ def test_weekly_extract_reports_missing_days(spark, tmp_path):
     assert rows.count() == 6
     gaps = spark.read.parquet(str(tmp_path / "gaps")).collect()
     assert [(g.date, g.week_year, g.week) for g in gaps] == [(dt.date(2025, 5, 28), 2025, 22)]
+
+
+def test_event_hour_in_a_local_zone(spark):
+    from railstar.functions import event_hour, parse_timestamp
+    df = feed(spark, [feed_row(scheduledTime="2025-03-03T23:50:00.000Z"),
+                      feed_row(scheduledTime="2025-07-03T23:50:00.000Z")])
+    hours = [r.h for r in df.select(event_hour(parse_timestamp("actualTime"),
+                                               parse_timestamp("scheduledTime"),
+                                               "Europe/Helsinki").alias("h")).collect()]
+    assert hours == [1, 2]  # UTC+2 in winter, UTC+3 in summer
