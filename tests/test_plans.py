@@ -7,6 +7,7 @@ from conftest import data_dir
 from railstar import schemas
 from railstar.operators.star import one_row_per_event, resolve_fact
 from railstar.plans import reports, star, typed_layer
+from railstar.sources.tables import station_points
 from railstar.store import Store
 
 
@@ -37,8 +38,7 @@ def test_dimension_joins_broadcast(spark, tmp_path):
     folder = data_dir("sf0.001")
     st = Store(spark, str(tmp_path / "store"))
     silver = st.stage(star.typed_events(spark, folder), "silver")
-    star.build_star(st, silver, __import__("railstar.sources.tables", fromlist=["x"])
-                    .station_points(spark, folder))
+    star.build_star(st, silver, station_points(spark, folder))
     dims = star.read_dims(st)
     fact = resolve_fact(one_row_per_event(silver), dims["stations"], dims["operators"],
                         dims["trains"], dims["date"])
@@ -55,4 +55,30 @@ def test_per_key_aggregates_combine_map_side(spark):
 
 def test_fact_schema(spark):
     fact = star.fact_build(spark, data_dir("sf0.001"))
-    assert fact.schema == schemas.FACT_SCHEMA or [f.name for f in fact.schema] == schemas.FACT_COLUMNS
+    assert [(f.name, f.dataType) for f in fact.schema] == \
+        [(f.name, f.dataType) for f in schemas.FACT_SCHEMA]
+
+
+def test_latest_row_per_key_combines_map_side(spark):
+    from railstar.plans.reports import current_events
+    from railstar.sources.tables import landed_events
+    plan = current_events(landed_events(spark, data_dir("sf0.001")))._jdf.queryExecution() \
+        .sparkPlan().toString()
+    assert "partial_max" in plan
+
+
+def test_run_windows_are_partitioned_by_run(spark):
+    df = reports.delay_gain_between_stops(spark, data_dir("sf0.001"))
+    plan = plan_of(df)
+    assert "Window [" in plan
+    assert "hashpartitioning(departureDate" in plan
+
+
+def test_fact_increment_prunes_fact_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+    st = Store(spark, str(tmp_path / "store"))
+    st.replace_partitions("t", spark.range(40).select(
+        "id", (F.col("id") % 4).alias("event_month")), ["event_month"])
+    pruned = st.read_partitions("t", spark.range(1).select(F.lit(2).alias("event_month")))
+    assert "PartitionFilters: [isnotnull(event_month" in plan_of(pruned)
+    assert pruned.count() == 10
