@@ -211,15 +211,6 @@ def train_dimension(spark: SparkSession, tables: str) -> DataFrame:
     return store.read("dim_trains", schemas.DIM_TRAINS_SCHEMA)
 
 
-def calendar_extension(spark: SparkSession, tables: str, as_of: str = "2025-03-31") -> DataFrame:
-    """The calendar after the daily job runs up to ``as_of`` on a calendar
-    holding 2025-01-01..2025-01-05, with the run flags of the tables."""
-    store = Store(spark, new_work_dir(spark, "calendar"))
-    seed_parameters(store, job_parameters(spark, tables))
-    store.overwrite("dim_date", build_dim_date(spark, "2025-01-01", "2025-01-05"))
-    return calendar_job(store, as_of)
-
-
 def fact_build(spark: SparkSession, tables: str) -> DataFrame:
     """First-run fact over all landed events, read back from the store."""
     store, silver = _star_store(spark, tables, "fact")
@@ -330,12 +321,3 @@ LEFT JOIN (SELECT stationShortCode, min(stationName) AS station_name FROM statio
 OPERATOR_DIMENSION_SQL = f"WITH {TYPED_ALL_SQL},{DIMENSIONS_SQL} SELECT * FROM operators"
 
 TRAIN_DIMENSION_SQL = f"WITH {TYPED_ALL_SQL},{DIMENSIONS_SQL} SELECT * FROM trains"
-
-CALENDAR_SQL = """
-SELECT d::DATE AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
-       CAST(day(d) AS INTEGER) AS day, CAST(dayofweek(d) + 1 AS INTEGER) AS weekday,
-       dayname(d) AS weekday_name, dayofweek(d) IN (0, 6) AS is_weekend,
-       CAST(week(d) AS INTEGER) AS week_number, CAST(quarter(d) AS INTEGER) AS quarter,
-       CAST(date_diff('day', DATE '2025-01-01', d::DATE) + 1 AS INTEGER) AS date_id
-FROM range(DATE '2025-01-01', DATE '2025-03-31' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
-"""
