@@ -29,15 +29,45 @@ SESSION_SETTINGS = {
 }
 
 
+# Target bytes per input split and per shuffle partition before AQE coalescing.
+SPLIT_BYTES = 256 * 1024 * 1024
+SHUFFLE_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sizing_settings(input_bytes: int) -> dict[str, str]:
+    """Split and shuffle sizing for a job reading about ``input_bytes``.
+
+    Input splits of 256 MB; enough shuffle partitions that each holds about
+    128 MB of the input (at least 200), which AQE then coalesces where the
+    data shrinks.  For 100 TB that is ~800,000 initial shuffle partitions,
+    so no task has to hold more than a small slice of any stage.
+    """
+    partitions = max(200, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "railstar",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    ``input_bytes`` sizes splits and shuffle partitions for the data volume
+    (see :func:`sizing_settings`); ``shuffle_partitions`` overrides the count.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
+    if input_bytes:
+        for key, value in sizing_settings(input_bytes).items():
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
