@@ -20,7 +20,7 @@ import sys
 from railstar import schemas
 from railstar.plans import documents, learning, raw_layer, reports, star, typed_layer
 from railstar.session import build_session
-from railstar.sources.files import read_landing, scan_parquet
+from railstar.sources.files import list_files, read_landing, scan_parquet
 from railstar.store import Store
 
 # Reports over a folder of input tables, by name.
@@ -95,8 +95,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     store = Store(spark, args.store)
     if args.command == "load-bronze":
+        # The listing lets a newly landed file without rows fail the load.
         raw_layer.load_bronze(store, read_landing(spark, args.landing),
-                              latest_only=args.latest_only)
+                              latest_only=args.latest_only,
+                              listing=list_files(spark, args.landing))
     elif args.command == "load-silver":
         typed_layer.load_silver(store, read_landing(spark, args.landing))
     elif args.command == "star-refresh":

@@ -55,8 +55,9 @@ def load_bronze(store: Store, landed: DataFrame, clock=None, latest_only: bool =
         new = new.orderBy(F.col("modified_at").desc(), F.col("file_path").desc()).limit(1)
     new = store.stage(new, "bronze-files")
     if listing is not None:
+        with_rows = landed_files(landed).select("file_path")
         empty = (skip_loaded_files(listing.select("file_path"), log)
-                 .join(new.select("file_path"), "file_path", "left_anti").limit(5).collect())
+                 .join(with_rows, "file_path", "left_anti").limit(5).collect())
         if empty:
             raise EmptyBatchError(f"landed files without rows: {[r.file_path for r in empty]}")
     rows = landed.join(broadcast_if_small(new.select(F.col("file_path").alias("source_file"))),

@@ -475,3 +475,13 @@ def test_event_hour_in_a_local_zone(spark):
                                                parse_timestamp("scheduledTime"),
                                                "Europe/Helsinki").alias("h")).collect()]
     assert hours == [1, 2]  # UTC+2 in winter, UTC+3 in summer
+
+
+def test_bronze_latest_only_with_listing(spark):
+    st = store(spark)
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [feed_row(source_file=f, file_modified_at=t0 + dt.timedelta(days=i))
+            for i, f in enumerate(["A", "B", "C"])]
+    listing = spark.createDataFrame([("A",), ("B",), ("C",)], "file_path string")
+    load_bronze(st, landed(spark, rows), latest_only=True, listing=listing)
+    assert [r.file_path for r in st.read("bronze_log").collect()] == ["C"]
