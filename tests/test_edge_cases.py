@@ -485,3 +485,31 @@ def test_bronze_latest_only_with_listing(spark):
     listing = spark.createDataFrame([("A",), ("B",), ("C",)], "file_path string")
     load_bronze(st, landed(spark, rows), latest_only=True, listing=listing)
     assert [r.file_path for r in st.read("bronze_log").collect()] == ["C"]
+
+
+def test_join_operators(spark):
+    from railstar.operators.joins import (
+        anti_join_new_rows,
+        composite_key_join,
+        date_dimension_join,
+        dimension_join,
+        lookup_left_join,
+    )
+    events = spark.createDataFrame(
+        [("AAA", "k1", dt.date(2025, 1, 1), None), ("ZZZ", "k2", dt.date(2025, 1, 2), "A")],
+        "code string, key string, d date, line string")
+    lookup = spark.createDataFrame([("Aaa", "AAA")], "name string, c string")
+    named = lookup_left_join(events, lookup, "code", "c").collect()
+    assert sorted((r.code, r.name) for r in named) == [("AAA", "Aaa"), ("ZZZ", None)]
+    assert "c" not in lookup_left_join(events, lookup, "code", "c").columns
+    dim = spark.createDataFrame([("AAA", 1)], "code string, station_id int")
+    assert [r.station_id for r in dimension_join(events, dim, "code", ["station_id"]).collect()] == [1]
+    trains = spark.createDataFrame([(None, 7), ("A", 8)], "line string, train_id int")
+    ids = sorted(r.train_id for r in composite_key_join(events, trains, ["line"], ["train_id"]).collect())
+    assert ids == [7, 8]
+    plain = composite_key_join(events, trains, ["line"], ["train_id"], null_safe=False).collect()
+    assert [r.train_id for r in plain] == [8]
+    cal = spark.createDataFrame([(dt.date(2025, 1, 1), 1)], "date date, date_id int")
+    assert date_dimension_join(events, cal, "d").count() == 1
+    existing = spark.createDataFrame([("k1",)], "key string")
+    assert [r.key for r in anti_join_new_rows(events, existing, "key").collect()] == ["k2"]
