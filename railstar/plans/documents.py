@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from railstar import schemas
 from railstar.functions import iso_week, iso_week_year, month_start, parse_date
 from railstar.operators.incremental import previous_week_bounds
+from railstar.operators.joins import broadcast_if_small
 from railstar.operators.shape import conform_schema, flatten_records, flatten_records_outer
 from railstar.session import new_work_dir
 from railstar.sources.files import date_spine, scan_csv
@@ -154,12 +155,12 @@ def archive_backfill(docs: DataFrame, output: str, rows_per_file: int = 2_000_00
     """
     rows = flatten_records_outer(docs)
     # Rows per day from the array sizes alone (a childless document is one
-    # row); one row per calendar day, so broadcasting it is bounded by the
-    # span of days, not by the data volume.
+    # row); one row per calendar day, so it grows with the span of days, not
+    # with the data volume, and is broadcast behind the usual size check.
     n_rows = F.greatest(F.coalesce(F.size("timeTableRows"), F.lit(0)), F.lit(1))
     per_day = docs.groupBy("departureDate").agg(
         F.ceil(F.sum(n_rows) / F.lit(rows_per_file)).cast("int").alias("_buckets"))
-    sized = rows.join(F.broadcast(per_day), "departureDate", "left")
+    sized = rows.join(broadcast_if_small(per_day), "departureDate", "left")
     salt = F.pmod(F.xxhash64("trainNumber", "stationShortCode", "scheduledTime", "type"),
                   F.col("_buckets"))
     (sized.repartition(F.col("departureDate"), salt).drop("_buckets")
