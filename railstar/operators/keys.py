@@ -1,11 +1,11 @@
 """Surrogate keys: consecutive ids 1..N in a total key order, computed in parallel.
 
 A plain ``row_number()`` over an unpartitioned window moves every row into
-one task, so it is used only behind a size check.  Beyond it, rows are
-range-partitioned on the key order, each task numbers its own slice, and a
-per-partition offset (one row per partition, so its size is bounded by the
-partition count) shifts the local positions into global ids.  The numbered frame is checkpointed to the shared folder,
-so a lost executor cannot renumber rows on recomputation.
+one task.  Here rows are range-partitioned on the key order, each task numbers
+its own slice, and a per-partition offset (one row per partition, so its size
+is bounded by the partition count) shifts the local positions into global ids.
+The numbered frame is checkpointed to the shared folder, so a lost executor
+cannot renumber rows on recomputation.
 """
 
 from __future__ import annotations
@@ -24,39 +24,20 @@ def key_order(columns: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
 
 
-# Up to this many rows are numbered by one ordered window in a single task.
-SINGLE_TASK_ROW_LIMIT = 200_000
-
-
 def assign_surrogate_keys(df: DataFrame, order: list[Column], id_col: str,
-                          start: Column | int = 0,
-                          num_partitions: int | None = None,
-                          single_task_limit: int = SINGLE_TASK_ROW_LIMIT) -> DataFrame:
+                          start: Column | int = 0, id_type: str = "int") -> DataFrame:
     """Add ``id_col`` = start + 1 .. start + N following ``order``.
 
     ``order`` must be a total order over the rows (e.g. the distinct key
     columns); ``start`` may be a scalar-subquery column such as the current
-    greatest id of a dimension.  A size check (reading at most
-    ``single_task_limit`` + 1 rows) picks the plan: no rows return at once,
-    a bounded number is numbered by one ordered window, and anything larger
-    takes the parallel range-partitioned path.
+    greatest id of a dimension.
     """
-    spark = df.sparkSession
+    shared_dir(df.sparkSession)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    n = df.limit(single_task_limit + 1).count()
-    if n == 0:
-        return df.limit(0).withColumn(id_col, F.lit(None).cast("int"))
-    if n <= single_task_limit:
-        w = Window.orderBy(*order)
-        return df.select(*df.columns, (start_col + F.row_number().over(w)).cast("int")
-                         .alias(id_col))
-    shared_dir(spark)
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(num_partitions, *order)
+    ranged = (df.repartitionByRange(*order)
               .sortWithinPartitions(*order)
               .withColumn("_rid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .checkpoint())
     part = F.shiftright(F.col("_rid"), _POSITION_BITS)
     pos = F.col("_rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -66,7 +47,7 @@ def assign_surrogate_keys(df: DataFrame, order: list[Column], id_col: str,
     numbered = ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     return numbered.select(
         *[c for c in df.columns],
-        (start_col + F.col("_off") + pos + 1).cast("int").alias(id_col),
+        (start_col + F.col("_off") + pos + 1).cast(id_type).alias(id_col),
     )
 
 

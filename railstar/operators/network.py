@@ -9,6 +9,8 @@ checkpointed so lineage stays short however many rounds run.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,49 +44,47 @@ def _both_ways(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200
-                         ) -> DataFrame:
-    """(vertex, component) with component = the smallest vertex of its part.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(v, component) with component = the smallest vertex of its part.
 
     Min-label propagation with pointer jumping: each round a vertex takes
     the least label among itself and its neighbours, then the label of its
     label, which halves path lengths, so the rounds grow with the log of the
-    diameter.  Stops when no label changes.
+    diameter.  Runs until no label changes.
     """
     shared_dir(vertices.sparkSession)
-    adj = _both_ways(edges).cache()
+    adj = _both_ways(edges).distinct().cache()
     labels = vertices.select(F.col("v"), F.col("v").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         via_edges = (adj.join(labels.withColumnRenamed("v", "src"), "src")
                      .select(F.col("dst").alias("v"), "label"))
         proposed = labels.unionByName(via_edges).groupBy("v").agg(F.min("label").alias("label"))
-        jumped = (proposed.alias("x")
-                  .join(proposed.alias("y"), F.col("x.label") == F.col("y.v"), "left")
-                  .select(F.col("x.v").alias("v"),
-                          F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label")))
-                          .alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "v")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
+        new = (proposed.alias("x")
+               .join(proposed.alias("y"), F.col("x.label") == F.col("y.v"), "left")
+               .select(F.col("x.v").alias("v"),
+                       F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label")))
+                       .alias("label"))).checkpoint()
+        changed = not (new.alias("n").join(labels.alias("o"), "v")
+                       .where(F.col("n.label") != F.col("o.label")).isEmpty())
         labels = new
-        if changed == 0:
-            break
     adj.unpersist()
     return labels.select("v", F.col("label").alias("component"))
 
 
-def bfs_hops(edges: DataFrame, source: Column, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: Column) -> DataFrame:
     """(vertex, hops): fewest edges from ``source`` to every reachable vertex.
 
     Level-synchronous breadth-first search: each round expands only the
-    current frontier and drops vertices already reached.
+    current frontier and drops vertices already reached.  Runs until a
+    round reaches nothing new.
     """
     spark = edges.sparkSession
     shared_dir(spark)
     adj = _both_ways(edges).cache()
     visited = spark.range(1).select(source.alias("v"), F.lit(0).alias("hops")).checkpoint()
     frontier = visited
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         reached = (adj.join(frontier.select(F.col("v").alias("src")), "src")
                    .select(F.col("dst").alias("v")).distinct()
                    .join(visited.select("v"), "v", "left_anti"))

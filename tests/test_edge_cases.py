@@ -381,14 +381,11 @@ def test_distributed_numbering_matches_row_number(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") * 7919 % 1000).alias("a"),
         F.when(F.col("id") % 13 == 0, None).otherwise(F.col("id") % 17).alias("b")).distinct()
-    got = assign_surrogate_keys(df, key_order(["a", "b"]), "k", start=10, num_partitions=7,
-                                single_task_limit=10)
+    got = assign_surrogate_keys(df, key_order(["a", "b"]), "k", start=10)
     expected = df.select("a", "b", (F.row_number().over(
         Window.orderBy(*key_order(["a", "b"]))) + 10).alias("k"))
     as_set = lambda df: {(r.a, r.b, r.k) for r in df.collect()}
     assert as_set(got) == as_set(expected)
-    small = assign_surrogate_keys(df, key_order(["a", "b"]), "k", start=10)
-    assert as_set(small) == as_set(expected)
 
 
 # ---------------------------------------------------------------- upserts and flags
