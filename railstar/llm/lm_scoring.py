@@ -211,7 +211,7 @@ def _score_shard(n_words: int, n_distinct: int, order: int, samples: int, moves:
 
 
 def score_texts(docs: DataFrame, order: int = 3, samples: int = 2, moves: int = 8,
-                shard_chars: int = 1 << 25) -> DataFrame:
+                shard_chars: int = 1 << 23) -> DataFrame:
     """Log10 probability of each whole text under a model of the training texts.
 
     ``docs`` needs ``doc_id``, ``text`` and ``held_out``; further columns are ignored.
