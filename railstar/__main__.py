@@ -1,7 +1,10 @@
 """Command line for the scheduled jobs and the reports.
 
     python -m railstar load-bronze --landing PATH --store PATH
-    python -m railstar load-silver --landing PATH --store PATH
+    python -m railstar load-silver --store PATH
+    python -m railstar weekly-extract --documents PATH --out PATH --as-of 2025-06-04
+    python -m railstar archive --documents PATH --out PATH
+    python -m railstar station-lookup --metadata PATH --out PATH
     python -m railstar star-refresh --store PATH --stations PATH
     python -m railstar calendar --store PATH --as-of 2025-03-31
     python -m railstar ingest --landing PATH --store PATH --stations PATH --checkpoint PATH
@@ -17,10 +20,18 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
 from railstar import schemas
 from railstar.plans import documents, learning, raw_layer, reports, star, typed_layer
 from railstar.session import build_session
-from railstar.sources.files import list_files, read_landing, scan_parquet
+from railstar.sources.files import (
+    list_files,
+    read_landing,
+    scan_csv,
+    scan_json,
+    scan_parquet,
+)
 from railstar.store import Store
 
 # Reports over a folder of input tables, by name.
@@ -56,6 +67,12 @@ REPORTS = {
 }
 
 
+def _stations(spark: SparkSession, path: str) -> DataFrame:
+    """Station names and codes from a lookup file or from Parquet metadata."""
+    csv = not list_files(spark, path, "*.csv").isEmpty()
+    return scan_csv(spark, path) if csv else scan_parquet(spark, path)
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="railstar", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -64,12 +81,22 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--landing", required=True)
     b.add_argument("--store", required=True)
     b.add_argument("--latest-only", action="store_true")
-    s = sub.add_parser("load-silver", help="type and append rows after the watermark")
-    s.add_argument("--landing", required=True)
+    s = sub.add_parser("load-silver", help="type and append raw rows after the watermark")
     s.add_argument("--store", required=True)
     r = sub.add_parser("star-refresh", help="build or extend dimensions and the fact")
     r.add_argument("--store", required=True)
-    r.add_argument("--stations", required=True, help="station metadata (Parquet)")
+    r.add_argument("--stations", required=True,
+                   help="folder that station-lookup wrote, or station metadata (Parquet)")
+    w = sub.add_parser("weekly-extract", help="write last week's events from train documents")
+    w.add_argument("--documents", required=True, help="train documents (JSON)")
+    w.add_argument("--out", required=True)
+    w.add_argument("--as-of", default=dt.date.today().isoformat())
+    a = sub.add_parser("archive", help="write the events of all train documents by day")
+    a.add_argument("--documents", required=True, help="train documents (JSON)")
+    a.add_argument("--out", required=True)
+    m = sub.add_parser("station-lookup", help="write station names and codes as CSV")
+    m.add_argument("--metadata", required=True, help="station metadata (JSON)")
+    m.add_argument("--out", required=True)
     c = sub.add_parser("calendar", help="add missing days to the calendar")
     c.add_argument("--store", required=True)
     c.add_argument("--as-of", default=dt.date.today().isoformat())
@@ -93,23 +120,34 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         REPORTS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
         return 0
+    if args.command == "weekly-extract":
+        documents.weekly_extract(scan_json(spark, args.documents), args.as_of,
+                                 f"{args.out}/rows", f"{args.out}/missing_days")
+        return 0
+    if args.command == "archive":
+        documents.archive_backfill(scan_json(spark, args.documents), args.out)
+        return 0
+    if args.command == "station-lookup":
+        documents.write_station_lookup(
+            scan_json(spark, args.metadata, schemas.STATION_POINTS_SCHEMA), args.out)
+        return 0
     store = Store(spark, args.store)
     if args.command == "load-bronze":
         # The listing lets a newly landed file without rows fail the load.
         raw_layer.load_bronze(store, read_landing(spark, args.landing),
                               latest_only=args.latest_only,
-                              listing=list_files(spark, args.landing))
+                              listing=list_files(spark, args.landing), check_files=True)
     elif args.command == "load-silver":
-        typed_layer.load_silver(store, read_landing(spark, args.landing))
+        typed_layer.load_silver(store, store.read("raw", schemas.FEED_SCHEMA))
     elif args.command == "star-refresh":
         silver = store.read("silver", schemas.SILVER_SCHEMA)
-        star.star_refresh_job(store, silver, scan_parquet(spark, args.stations))
+        star.star_refresh_job(store, silver, _stations(spark, args.stations))
     elif args.command == "calendar":
         star.calendar_job(store, args.as_of, args.start)
     elif args.command == "ingest":
         from railstar.streaming.ingest import ingest_on_arrival
         ingest_on_arrival(spark, args.landing, store, args.checkpoint,
-                          scan_parquet(spark, args.stations), args.max_files_per_trigger)
+                          _stations(spark, args.stations), args.max_files_per_trigger)
     return 0
 
 

@@ -1,5 +1,5 @@
 """DataFrame operators: shaping and flattening (``shape``), guards and
 profiles (``quality``), delay enrichment (``enrich``), surrogate keys
-(``keys``), checked-broadcast joins (``joins``), star building (``star``),
+(``keys``), dimension joins (``joins``), star building (``star``),
 incremental-load helpers (``incremental``), upserts (``upsert``) and the
 station graph (``network``)."""

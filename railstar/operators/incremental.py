@@ -10,20 +10,17 @@ from pyspark.sql import functions as F
 from railstar.functions import monday_on_or_before, parse_date
 
 
-def watermark(log: DataFrame, date_col: str = "latest_data_date") -> Column:
-    """Greatest non-NULL logged date, as a scalar-subquery column (NULL if none)."""
-    return log.agg(F.max(date_col)).scalar()
-
-
 def watermark_filter(df: DataFrame, log: DataFrame, date_col: str = "departureDate",
                      log_date_col: str = "latest_data_date") -> DataFrame:
     """Rows dated strictly after the log's watermark; no watermark lets all pass.
 
-    The comparison is on the parsed date, with the watermark inlined by the
-    optimizer as a literal once the scalar subquery has run.
+    yyyy-MM-dd text sorts like the date, so the text bound reaches the Parquet
+    scan, and the parsed-date test keeps the exact semantics.
     """
-    w = watermark(log, log_date_col)
-    return df.where(w.isNull() | (parse_date(date_col) > w))
+    w = watermark_value(log, log_date_col)
+    if w is None:
+        return df
+    return df.where((F.col(date_col) > w.isoformat()) & (parse_date(date_col) > F.lit(w)))
 
 
 def watermark_value(log: DataFrame, date_col: str = "latest_data_date") -> dt.date | None:

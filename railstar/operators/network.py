@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railstar.functions import parse_timestamp
-from railstar.session import shared_dir
+from railstar.session import new_work_dir, shared_dir
 
 RUN_KEY = ["departureDate", "trainNumber"]
 
@@ -54,7 +54,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     shared_dir(vertices.sparkSession)
     adj = _both_ways(edges).distinct().cache()
-    labels = vertices.select(F.col("v"), F.col("v").alias("label")).distinct().checkpoint()
+    # Stored as a table: a checkpoint would carry "label equals v" into later plans.
+    first = new_work_dir(vertices.sparkSession, "labels")
+    vertices.select("v", F.col("v").alias("label")).distinct().write.parquet(first)
+    labels = vertices.sparkSession.read.parquet(first)
     changed = True
     while changed:
         via_edges = (adj.join(labels.withColumnRenamed("v", "src"), "src")

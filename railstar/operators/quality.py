@@ -48,6 +48,27 @@ def require_columns(df: DataFrame, expected: list[str] = schemas.FEED_COLUMNS,
     return df
 
 
+def file_column_report(by_file: dict[str, list[str]], expected: list[str] = schemas.FEED_COLUMNS
+                       ) -> list[tuple[str, str]]:
+    """The column report of several files: a name is ``missing`` if any file
+    lacks it and ``extra`` if any file has it beyond the expected ones."""
+    status: dict[str, str] = {}
+    for columns in by_file.values():
+        for name, found in column_report(columns, expected):
+            if status.get(name) != "missing":
+                status[name] = found
+    return list(status.items())
+
+
+def require_file_columns(by_file: dict[str, list[str]], allowed_extra: list[str] = ()) -> None:
+    """Raise if any file's own columns differ from the feed columns, naming them."""
+    report = file_column_report(by_file)
+    missing = [c for c, s in report if s == "missing"]
+    extra = [c for c, s in report if s == "extra" and c not in set(allowed_extra)]
+    if missing or extra:
+        raise ColumnMismatchError(f"column check failed: missing={missing} extra={extra}")
+
+
 def require_non_empty(df: DataFrame, what: str = "batch") -> DataFrame:
     """Raise when ``df`` has no rows (reads at most one row)."""
     if df.isEmpty():

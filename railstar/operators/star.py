@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from railstar import schemas
 from railstar.functions import calendar_parts, utc_date, weekday_parts
 from railstar.operators.joins import (
-    broadcast_if_small,
     composite_key_join,
     date_dimension_join,
     dimension_join,
@@ -40,7 +39,7 @@ def build_dim_stations(silver: DataFrame, lookup: DataFrame, clock=None) -> Data
     from the lookup (NULL when the lookup has no name for it)."""
     members = silver.select("station_short_code").distinct()
     numbered = assign_surrogate_keys(members, key_order(schemas.STATION_KEY), "station_id")
-    names = broadcast_if_small(station_names(lookup))
+    names = station_names(lookup)
     return (numbered.join(names, "station_short_code", "left")
             .select("station_short_code", "station_id",
                     run_clock(clock).alias("updated_at"), "station_name"))
@@ -79,7 +78,7 @@ def extend_dim_stations(dim: DataFrame, silver: DataFrame, lookup: DataFrame,
                         clock=None, arrival_col: str | None = None) -> DataFrame:
     """New station members with continuing ids and their lookup names."""
     fresh = continue_surrogate_keys(silver, dim, schemas.STATION_KEY, "station_id", arrival_col)
-    names = broadcast_if_small(station_names(lookup))
+    names = station_names(lookup)
     return (fresh.join(names, "station_short_code", "left")
             .select("station_short_code", "station_id",
                     run_clock(clock).alias("updated_at"), "station_name"))
@@ -231,11 +230,11 @@ def resolve_fact(events: DataFrame, dim_stations: DataFrame, dim_operators: Data
 def fact_with_natural_values(fact: DataFrame, dim_stations: DataFrame, dim_operators: DataFrame,
                              dim_trains: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Fact rows joined back to their dimensions' natural values."""
-    j = fact.join(broadcast_if_small(dim_stations.select("station_id", "station_short_code")),
+    j = fact.join(dim_stations.select("station_id", "station_short_code"),
                   "station_id", "left")
-    j = j.join(broadcast_if_small(dim_operators.select("operator_id", "operator_short_code")),
+    j = j.join(dim_operators.select("operator_id", "operator_short_code"),
                "operator_id", "left")
-    j = j.join(broadcast_if_small(dim_trains.select("train_id", *schemas.TRAIN_KEY)),
+    j = j.join(dim_trains.select("train_id", *schemas.TRAIN_KEY),
                "train_id", "left")
-    j = j.join(broadcast_if_small(dim_date.select("date_id", "date")), "date_id", "left")
+    j = j.join(dim_date.select("date_id", "date"), "date_id", "left")
     return j

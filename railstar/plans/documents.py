@@ -8,15 +8,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railstar import schemas
 from railstar.functions import iso_week, iso_week_year, month_start, parse_date
 from railstar.operators.incremental import previous_week_bounds
-from railstar.operators.joins import broadcast_if_small
 from railstar.operators.shape import conform_schema, flatten_records, flatten_records_outer
 from railstar.session import new_work_dir
 from railstar.sources.files import date_spine, scan_csv
 from railstar.sources.tables import station_points, train_documents
+from railstar.store import rebalanced
 
 # ---------------------------------------------------------------- scanning and flattening
 
@@ -122,8 +123,9 @@ def weekly_extract_rows(spark: SparkSession, tables: str,
     work = new_work_dir(spark, "weekly")
     weekly_extract(train_documents(spark, tables), as_of, f"{work}/rows",
                    f"{work}/missing_days")
-    return spark.read.parquet(f"{work}/rows").select(
-        *schemas.FEED_COLUMNS, F.col("week_year").cast("int"), F.col("week").cast("int"))
+    labelled = T.StructType(schemas.FEED_SCHEMA.fields + [
+        T.StructField("week_year", T.IntegerType()), T.StructField("week", T.IntegerType())])
+    return spark.read.schema(labelled).parquet(f"{work}/rows")
 
 
 MISSING_DAYS_SQL = """
@@ -142,28 +144,16 @@ def missing_days_report(spark: SparkSession, tables: str, start: str = "2024-01-
 
 # ---------------------------------------------------------------- archive backfill
 
-def archive_backfill(docs: DataFrame, output: str, rows_per_file: int = 2_000_000) -> None:
+def archive_backfill(docs: DataFrame, output: str) -> None:
     """Write every document's events as Snappy Parquet partitioned by day.
 
-    Childless documents keep one row of NULL stop fields.  Rows are
-    shuffled on (day, salt), where each day gets ceil(rows / rows_per_file)
-    salt values, so a normal day is written as one large file by one task
-    and a hot day is split over as many tasks as its size needs, never one
-    file per input file.  The per-day row counts are one small row per day.
+    Childless documents keep one row of NULL stop fields.  Rows are brought
+    together by day in one pass: a normal day is written as one file, and
+    adaptive execution splits a hot day over as many tasks as its size needs.
     The output is written only from the inputs: days already in the folder
     are replaced, other days are left alone.
     """
-    rows = flatten_records_outer(docs)
-    # Rows per day from the array sizes alone (a childless document is one
-    # row); one row per calendar day, so it grows with the span of days, not
-    # with the data volume, and is broadcast behind the usual size check.
-    n_rows = F.greatest(F.coalesce(F.size("timeTableRows"), F.lit(0)), F.lit(1))
-    per_day = docs.groupBy("departureDate").agg(
-        F.ceil(F.sum(n_rows) / F.lit(rows_per_file)).cast("int").alias("_buckets"))
-    sized = rows.join(broadcast_if_small(per_day), "departureDate", "left")
-    salt = F.pmod(F.xxhash64("trainNumber", "stationShortCode", "scheduledTime", "type"),
-                  F.col("_buckets"))
-    (sized.repartition(F.col("departureDate"), salt).drop("_buckets")
+    (rebalanced(flatten_records_outer(docs), ["departureDate"])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("departureDate").parquet(output))
 

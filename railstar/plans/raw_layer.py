@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railstar import schemas
 from railstar.functions import parse_date
@@ -16,16 +17,21 @@ from railstar.operators.incremental import (
     landed_file_counts,
     log_file_load,
     skip_loaded_files,
-    watermark,
+    watermark_value,
 )
-from railstar.operators.joins import broadcast_if_small
-from railstar.operators.quality import EmptyBatchError, profile_batch
+from railstar.operators.quality import EmptyBatchError, profile_batch, require_file_columns
 from railstar.operators.star import run_clock
 from railstar.session import new_work_dir
+from railstar.sources.files import columns_by_file
 from railstar.sources.tables import bronze_load_log, landed_events, silver_load_log
 from railstar.store import Store
 
 
+# The raw table: feed rows, the file each came in, and that file's partition.
+RAW_SCHEMA = T.StructType(schemas.FEED_FIELDS + [T.StructField("source_file", T.StringType()),
+                                                 T.StructField("load_id", T.StringType())])
+
+
 def load_id_of(path_col: str = "source_file"):
     """Deterministic partition id of a landed file (a retry reuses it)."""
     return F.substring(F.sha2(F.col(path_col), 256), 1, 20)
@@ -38,13 +44,14 @@ def landed_files(landed: DataFrame) -> DataFrame:
 
 
 def load_bronze(store: Store, landed: DataFrame, clock=None, latest_only: bool = False,
-                listing: DataFrame | None = None) -> DataFrame:
+                listing: DataFrame | None = None, check_files: bool = False) -> DataFrame:
     """Append every landed file not yet logged to the raw table, unchanged,
     and log each one with its path, the run clock and its row count.
 
     ``latest_only`` restricts the run to the newest unlogged file.  With a
     ``listing`` of the landing folder (``file_path``), a new file without
-    rows fails the load before anything is written.  Each file's rows go to
+    rows fails the load before anything is written; with ``check_files``, so does
+    one with missing or extra columns.  Each file's rows go to
     its own ``load_id`` partition with dynamic overwrite, and its log row
     likewise, so a retry after a failure between the two writes leaves one
     copy and one log row.  Counts are taken from the rows as written.
@@ -60,12 +67,16 @@ def load_bronze(store: Store, landed: DataFrame, clock=None, latest_only: bool =
                  .join(with_rows, "file_path", "left_anti").limit(5).collect())
         if empty:
             raise EmptyBatchError(f"landed files without rows: {[r.file_path for r in empty]}")
-    rows = landed.join(broadcast_if_small(new.select(F.col("file_path").alias("source_file"))),
+    if check_files:
+        # One small footer read for each new file.
+        paths = [r.file_path for r in new.select("file_path").collect()]
+        require_file_columns(columns_by_file(store.spark, paths))
+    rows = landed.join(new.select(F.col("file_path").alias("source_file")),
                        "source_file", "left_semi")
     tagged = rows.select(*schemas.FEED_COLUMNS, "source_file", load_id_of().alias("load_id"))
     store.replace_partitions("raw", tagged, ["load_id"])
     ids = new.select(load_id_of("file_path").alias("load_id"))
-    written = store.read("raw").join(ids, "load_id", "left_semi")
+    written = store.read_or_empty("raw", RAW_SCHEMA).join(ids, "load_id", "left_semi")
     counts = landed_file_counts(written)
     log_rows = counts.select("file_path", run_clock(clock).alias("processed_at"),
                              F.col("new_rows").cast("long"),
@@ -227,7 +238,7 @@ def late_rows(landed: DataFrame, bronze_log: DataFrame, silver_log: DataFrame) -
     unlogged = landed.join(bronze_log.select(F.col("file_path").alias("source_file")).distinct(),
                            "source_file", "left_anti")
     d = parse_date("departureDate")
-    late = unlogged.where(d <= watermark(silver_log))
+    late = unlogged.where(d <= F.lit(watermark_value(silver_log)).cast("date"))
     return late.groupBy("source_file").agg(F.count(F.lit(1)).alias("late_rows"),
                                            F.min(d).alias("earliest_date"))
 

@@ -22,7 +22,6 @@ from railstar.functions import (
     seconds_between,
     utc_date,
 )
-from railstar.operators.joins import broadcast_if_small
 from railstar.operators.network import bfs_hops, connected_components, event_order, station_edges
 from railstar.operators.star import fact_with_natural_values, station_names
 from railstar.operators.upsert import DuplicateSourceKeyError, latest_per_key, merge_upsert
@@ -216,10 +215,9 @@ GROUP BY stationShortCode"""
 def unnamed_stations(spark: SparkSession, tables: str) -> DataFrame:
     """Event station codes the lookup cannot name, with event counts."""
     points = station_points(spark, tables)
-    named = broadcast_if_small(station_names(points).select("station_short_code"))
-    listed = broadcast_if_small(points.select(
-        F.col("stationShortCode").alias("station_short_code")).distinct()
-        .withColumn("listed", F.lit(True)))
+    named = station_names(points).select("station_short_code")
+    listed = (points.select(F.col("stationShortCode").alias("station_short_code")).distinct()
+              .withColumn("listed", F.lit(True)))
     counts = (landed_events(spark, tables)
               .groupBy(F.col("stationShortCode").alias("station_short_code"))
               .agg(F.count(F.lit(1)).alias("events")))
@@ -431,7 +429,7 @@ def station_hour_delay(spark: SparkSession, tables: str) -> DataFrame:
     typed = typed_events(spark, tables)
     agg = typed.groupBy("station_short_code", "actual_hour").agg(
         F.count(F.lit(1)).alias("events"), F.avg("difference_in_minutes").alias("mean_delay"))
-    names = broadcast_if_small(station_names(station_points(spark, tables)))
+    names = station_names(station_points(spark, tables))
     return agg.join(names, "station_short_code", "left").select(
         "station_short_code", "station_name", "actual_hour", "events", "mean_delay")
 
@@ -447,7 +445,7 @@ GROUP BY station_short_code, n.station_name, actual_hour"""
 
 def daily_summary(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Additive counts and delay sums by date, station, operator and hour."""
-    j = fact.join(broadcast_if_small(dim_date.select("date_id", "date")), "date_id")
+    j = fact.join(dim_date.select("date_id", "date"), "date_id")
     return j.groupBy("date", "station_id", "operator_id", "actual_hour").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("cancelled"), 1)).alias("cancelled_events"),
@@ -480,7 +478,7 @@ def weekday_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
     store, silver = _star_store(spark, tables, "weekday")
     fact = build_star(store, silver, station_points(spark, tables))
     cal = read_dims(store)["date"].select("date_id", "weekday", "weekday_name", "is_weekend")
-    j = fact.join(broadcast_if_small(cal), "date_id")
+    j = fact.join(cal, "date_id")
     return j.groupBy("weekday", "weekday_name", F.col("is_weekend").alias("weekend"),
                      "actual_hour").agg(
         F.count(F.lit(1)).alias("events"),

@@ -75,12 +75,19 @@ def build_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=None) -
     """First run: dimensions, a calendar spanning the events' departure
     dates, and one fact row per event key; clears the first-run flag.
 
+    A calendar that exists already keeps its ids and gains the missing days.
+
     ``silver`` should be a stored (or staged) typed table: it is read once
     per dimension and once for the fact.
     """
     clock = run_clock(clock) if clock is not None else None
     write_dimensions(store, silver, lookup, clock)
-    store.overwrite("dim_date", build_dim_date_for(silver, "departure_date", clock))
+    if store.exists("dim_date"):
+        missing = extend_dim_date(store.read("dim_date", schemas.DIM_DATE_SCHEMA), needed=silver,
+                                  needed_col="departure_date", clock=clock)
+        store.append("dim_date", store.stage(missing, "dim_date"))
+    else:
+        store.overwrite("dim_date", build_dim_date_for(silver, "departure_date", clock))
     dims = read_dims(store)
     fact = resolve_fact(one_row_per_event(silver), dims["stations"], dims["operators"],
                         dims["trains"], dims["date"])
@@ -119,7 +126,8 @@ def increment_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=Non
     batch = one_row_per_event(silver, arrival_col).withColumn(
         FACT_PARTITION, F.trunc(utc_date("scheduled_time"), "month"))
     if store.exists("fact_trains"):
-        existing = store.read_partitions("fact_trains", batch.select(FACT_PARTITION))
+        months = silver.select(F.trunc(utc_date("scheduled_time"), "month").alias(FACT_PARTITION))
+        existing = store.read_partitions("fact_trains", months)
         batch = batch.join(existing.select("event_nk", FACT_PARTITION),
                            ["event_nk", FACT_PARTITION], "left_anti")
     candidates = batch.drop(FACT_PARTITION)
@@ -143,10 +151,15 @@ def read_flag(store: Store, name: str) -> int | None:
 
 
 def set_flag(store: Store, name: str, value: int) -> None:
-    """Set one parameter in the stored parameter table (if there is one)."""
-    if store.exists("params"):
+    """Set one parameter in the stored parameter table, adding what is missing."""
+    if read_flag(store, name) is not None:
         update_where(store, "params", F.col("param_name") == F.lit(name),
                      {"param_value": F.lit(value)})
+        return
+    kept = store.read_or_empty("params", schemas.PARAMETERS_SCHEMA).where(
+        ~F.col("param_name").eqNullSafe(name))
+    row = store.spark.createDataFrame([(name, value)], schemas.PARAMETERS_SCHEMA)
+    store.overwrite("params", store.stage(kept.unionByName(row), "params"))
 
 
 def star_refresh_job(store: Store, silver: DataFrame, lookup: DataFrame, clock=None) -> DataFrame:
@@ -160,17 +173,19 @@ def star_refresh_job(store: Store, silver: DataFrame, lookup: DataFrame, clock=N
 
 def calendar_job(store: Store, as_of: dt.date | str, start: dt.date | str = "2025-01-01",
                  clock=None) -> DataFrame:
-    """Daily calendar job: first run builds ``start``..``as_of``, later runs
-    append every missing day up to ``as_of`` with continuing ids."""
-    spark = store.spark
-    flag = read_flag(store, CALENDAR_FIRST_RUN_FLAG)
-    if flag is None or flag == 1 or not store.exists("dim_date"):
-        store.overwrite("dim_date", build_dim_date(spark, start, as_of, clock))
-        set_flag(store, CALENDAR_FIRST_RUN_FLAG, 0)
-    else:
+    """Daily calendar job: append every missing day up to ``as_of`` with
+    continuing ids; without a calendar, build ``start``..``as_of``.
+
+    An existing calendar is never rebuilt, whatever the run flag says, since
+    fact rows refer to its ids.
+    """
+    if store.exists("dim_date"):
         cal = store.read("dim_date", schemas.DIM_DATE_SCHEMA)
         store.append("dim_date", store.stage(extend_dim_date(cal, as_of=as_of, clock=clock),
                                              "dim_date"))
+    else:
+        store.overwrite("dim_date", build_dim_date(store.spark, start, as_of, clock))
+    set_flag(store, CALENDAR_FIRST_RUN_FLAG, 0)
     return store.read("dim_date", schemas.DIM_DATE_SCHEMA)
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railstar import schemas
 from railstar.functions import event_hour, natural_key_hash, parse_timestamp
@@ -19,12 +20,18 @@ from railstar.operators.incremental import (
     batch_log_row,
     previous_week_filter,
     watermark_filter,
+    watermark_value,
+)
+from railstar.operators.quality import (
+    file_column_report,
+    require_columns,
+    require_file_columns,
+    require_non_empty,
 )
-from railstar.operators.quality import check_columns, require_columns, require_non_empty
 from railstar.operators.shape import rename_and_cast
 from railstar.operators.star import run_clock
 from railstar.plans import sql_parts as q
-from railstar.sources.tables import landed_events, silver_load_log
+from railstar.sources.tables import landed_columns, landed_events, silver_load_log
 from railstar.store import Store
 
 # ---------------------------------------------------------------- typing
@@ -120,8 +127,9 @@ def rows_after_watermark(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_column_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Which feed columns the landed events hold, lack, or add."""
-    return check_columns(landed_events(spark, tables))
+    """Which feed columns the files of landed events hold, lack, or add."""
+    report = file_column_report(landed_columns(spark, tables))
+    return spark.createDataFrame(report, "column_name string, status string")
 
 
 PREVIOUS_WEEK_SQL = """
@@ -159,20 +167,22 @@ def load_silver(store: Store, feed: DataFrame, clock=None,
                 stop_flag_source: str = "train_stopping") -> DataFrame:
     """Append the batch after the watermark to the typed table and log it.
 
-    The batch is staged once, so the row count and newest date logged are
-    those of exactly the rows written.  The batch gets a deterministic id
-    (the watermark it was cut at), and both the rows and the log row go to
-    that id's partition with dynamic overwrite: a retry after a failure
-    between the two writes leaves one copy and one log row.
+    The batch gets a deterministic id (the watermark it was cut at), and both
+    the rows and the log row go to that id's partition with dynamic
+    overwrite: a retry after a failure between the two writes leaves one copy
+    and one log row.  The row count and newest date logged, and the batch
+    returned, are read back from that partition.
     """
     log = store.read_or_empty("silver_log", schemas.SILVER_LOG_SCHEMA)
-    w = log.agg(F.max("latest_data_date")).first()[0]
+    w = watermark_value(log)
     load_id = f"after-{w.isoformat() if w else 'none'}"
-    batch = store.stage(silver_batch(feed, log, stop_flag_source), "silver")
-    require_non_empty(batch, "typed batch")
-    tagged = batch.withColumn("load_id", F.lit(load_id)).withColumn(
-        "departure_month", F.trunc("departure_date", "month"))
+    tagged = silver_batch(feed, log, stop_flag_source).withColumn(
+        "load_id", F.lit(load_id)).withColumn("departure_month", F.trunc("departure_date", "month"))
     store.replace_partitions("silver", tagged, ["load_id", "departure_month"])
+    stored = T.StructType(schemas.SILVER_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
+    batch = (store.read_or_empty("silver", stored).where(F.col("load_id") == load_id)
+             .drop("load_id"))
+    require_non_empty(batch, "typed batch")
     log_row = batch_log_row(batch, "departure_date", run_clock(clock))
     store.replace_partitions("silver_log", log_row.withColumn("load_id", F.lit(load_id)),
                              ["load_id"])
@@ -186,6 +196,8 @@ def _silver_replay(spark: SparkSession, tables: str, clock=None) -> tuple[Store,
     store = Store(spark, new_work_dir(spark, "silver"))
     history = silver_load_log(spark, tables).withColumn("load_id", F.lit("history"))
     store.replace_partitions("silver_log", history, ["load_id"])
+    require_file_columns(landed_columns(spark, tables),
+                         allowed_extra=[f.name for f in schemas.LANDING_FIELDS])
     batch = load_silver(store, landed_events(spark, tables), clock)
     return store, batch
 

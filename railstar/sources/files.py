@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,7 @@ def scan_csv(spark: SparkSession, path: str,
     """
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("multiLine", True)
             .option("escape", '"')
             .option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False)
@@ -57,6 +58,22 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def scanned_path() -> Column:
+    """Path of the file a row was read from, in the form that listings use.
+
+    The scan's own path is URL-encoded; a plus sign there stands for itself.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def columns_by_file(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Column names that each Parquet file itself holds, from its footer alone.
+
+    Meant for newly landed files: one small read for each.
+    """
+    return {path: spark.read.parquet(path).columns for path in paths}
+
+
 def read_landing(spark: SparkSession, path: str,
                  schema: T.StructType = schemas.FEED_SCHEMA) -> DataFrame:
     """Read landed flat event files (any depth below ``path``), adding where
@@ -68,7 +85,7 @@ def read_landing(spark: SparkSession, path: str,
     df = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
     return df.select(
         *schema.fieldNames(),
-        F.col("_metadata.file_path").alias("source_file"),
+        scanned_path().alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
     )
 

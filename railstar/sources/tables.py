@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railstar import schemas
-from railstar.sources.files import scan_parquet
+from railstar.sources.files import columns_by_file, list_files, scan_parquet
 
 # Declared schema of every named input table.
 TABLE_SCHEMAS = {
@@ -31,37 +31,21 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
     return scan_parquet(spark, table_path(folder, name), schema or TABLE_SCHEMAS.get(name))
 
 
-# Inputs read in fewer splits than this are spread over the cores.
-FEW_SPLITS = 4
-# ... into at most this many partitions (they hold a few hundred MB at most).
-SPREAD_PARTITIONS = 64
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in only a few splits.
-
-    Parquet splits at row groups, so a file with one large row group is read
-    by one task and everything fused after it runs there too.  Such an input
-    is small (a few splits hold a few hundred MB at most), so a round-robin
-    repartition over the cores is cheap and lets them share the per-row
-    work.  Inputs with more splits, which is any large data set, are left
-    as they are, so no extra shuffle is added at scale.
-    """
-    if df.rdd.getNumPartitions() >= FEW_SPLITS:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(1, min(cores, SPREAD_PARTITIONS)))
-
-
 def landed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Flat timetable events with the file each row landed in."""
-    return spread(read_table(spark, folder, "timetable_events"))
+    return read_table(spark, folder, "timetable_events")
+
+
+def landed_columns(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The columns that each file of the landed events itself holds."""
+    files = list_files(spark, table_path(folder, "timetable_events")).select("file_path")
+    return columns_by_file(spark, [r.file_path for r in files.collect()])
 
 
 def train_documents(spark: SparkSession, folder: str,
                     schema=schemas.TRAIN_DOC_SCHEMA) -> DataFrame:
     """Nested train documents, pruned to the fields of ``schema``."""
-    return spread(read_table(spark, folder, "train_runs", schema))
+    return read_table(spark, folder, "train_runs", schema)
 
 
 def station_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,11 +14,26 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring the rows of each output partition together before a partitioned write.
+
+    The number of files then follows the amount of data instead of tasks times
+    partitions; adaptive execution splits large partitions over several tasks.
+    """
+    return df.hint("rebalance", *map(F.col, partition_by))
+
+
+def _writer(df: DataFrame, partition_by: list[str] | None) -> DataFrameWriter:
+    if not partition_by:
+        return df.write
+    return rebalanced(df, partition_by).write.partitionBy(*partition_by)
+
+
 class Store:
     """Tables stored as Parquet folders below ``root``."""
 
@@ -68,25 +83,20 @@ class Store:
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows as new files; existing files are not touched."""
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        _writer(df, partition_by).mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Replace the whole table (``df`` must not read from it)."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        (_writer(df, partition_by).mode("overwrite")
+         .option("partitionOverwriteMode", "static").parquet(self.path(name)))
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace exactly the partitions present in ``df``; others stay.
 
         ``df`` must not read from the table itself (use :meth:`rewrite`).
         """
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+        (_writer(df, partition_by).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` to a fresh staging folder and read it back, which cuts

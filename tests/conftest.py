@@ -1,23 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the tables."""
+"""Shared fixtures: one local Spark session and the smallest tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
+from data_tables import data_dir, duck_views
 
 from railstar.session import build_session
 
-TABLES = ["timetable_events", "train_runs", "station_points", "bronze_load_log",
-          "silver_load_log", "job_parameters"]
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one scale's tables, under the folder named by TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,14 +19,6 @@ def spark():
     session.stop()
 
 
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def small_dir():
     return data_dir("sf0.001")

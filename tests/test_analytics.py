@@ -7,7 +7,7 @@ import collections
 
 import pytest
 
-from conftest import data_dir, duck_views
+from data_tables import data_dir, duck_views
 from railstar.plans import learning, reports
 
 SCALES = ["sf0.001", "odd"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_tables import data_dir
 from railstar import schemas
 from railstar.__main__ import main
 from railstar.sources.tables import landed_events, table_path
@@ -21,7 +21,7 @@ def test_jobs_from_the_command_line(spark, tmp_path):
      .write.partitionBy("landed_file").parquet(landing))
     stations = table_path(folder, "station_points")
     assert main(["load-bronze", "--landing", landing, "--store", store_root]) == 0
-    assert main(["load-silver", "--landing", landing, "--store", store_root]) == 0
+    assert main(["load-silver", "--store", store_root]) == 0
     assert main(["calendar", "--store", store_root, "--as-of", "2025-01-10"]) == 0
     assert main(["star-refresh", "--store", store_root, "--stations", stations]) == 0
     store = Store(spark, store_root)

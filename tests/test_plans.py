@@ -3,7 +3,7 @@ broadcast, no Python UDF appears, and skewed keys are pre-aggregated."""
 
 from __future__ import annotations
 
-from conftest import data_dir
+from data_tables import data_dir
 from railstar import schemas
 from railstar.operators.star import one_row_per_event, resolve_fact
 from railstar.plans import reports, star, typed_layer

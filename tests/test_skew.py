@@ -64,15 +64,13 @@ def test_hot_day_is_split_over_several_files(spark, tmp_path):
                          F.lit(False).alias("cancelled"))).alias("timeTableRows"),
     ).select(*schemas.TRAIN_DOC_SCHEMA.fieldNames())
     out = str(tmp_path / "archive")
-    # Adaptive execution merges shuffle partitions below its advisory size,
-    # which would put these few rows back in one task; real hot days are far
-    # above it.  Switch merging off to see the salting itself.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(key, "false")
+    # A day is split beyond the advisory size; lower it so that these few rows exceed it.
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(key, "4k")
     try:
-        archive_backfill(docs, out, rows_per_file=300)
+        archive_backfill(docs, out)
     finally:
-        spark.conf.set(key, "true")
+        spark.conf.unset(key)
     hot_files = glob.glob(f"{out}/departureDate=2025-03-03/*.parquet")
     cold_files = glob.glob(f"{out}/departureDate=2025-03-04/*.parquet")
     assert 2 <= len(hot_files) <= 5 and 1 <= len(cold_files) <= 2

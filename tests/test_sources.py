@@ -10,7 +10,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_tables import data_dir
 from railstar import schemas
 from railstar.operators.quality import limit_rows, top_k
 from railstar.operators.shape import expand_struct, union_batches
