@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.llm.corpus import documents, staged
+from railstar.llm.corpus import documents, short_batches, staged
 from railstar.llm.tokens import ID_TYPE, default_tokenizer_path, word_tokenizer
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
@@ -155,8 +155,9 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capaci
     sequence but one is full.  ``open_windows`` bounds a task's memory.
     """
     pack = _pack_documents(tokenizer_path, end_id, capacity, open_windows)
-    packed = staged(docs.select(F.col("doc_id").cast("long"), "text")
-                    .mapInArrow(pack, PIECE_SCHEMA), "packed")
+    with short_batches(docs.sparkSession):
+        packed = staged(docs.select(F.col("doc_id").cast("long"), "text")
+                        .mapInArrow(pack, PIECE_SCHEMA), "packed")
     done = packed.where(~F.col("part_filled"))
     rest = packed.where("part_filled")
     last_task = rest.agg(F.max("task")).first()[0] or 0

@@ -39,7 +39,7 @@ class WordTokenizer:
     remembered (about 200 bytes each); then the memory starts anew.
     """
 
-    def __init__(self, path: str, capacity: int = 800_000):
+    def __init__(self, path: str, capacity: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
