@@ -199,7 +199,7 @@ def one_row_per_event(silver: DataFrame, arrival_col: str | None = None) -> Data
     then the greatest delay; rows still tied agree on every fact column.
     With ``arrival_col`` the earliest file holding the key comes first.
 
-    A hash aggregate on the key with map-side partial aggregation, so
+    An aggregate on the key with map-side partial aggregation, so
     repeated rows collapse before the shuffle and no key's rows are ever
     gathered in one place.
     """

@@ -43,7 +43,7 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[Column]) -> Dat
     """One row per key: the row that is greatest under ``order``.
 
     Equivalent to applying batches in that order as upserts, since the last
-    applied row of a key is the one that remains.  A hash aggregate of
+    applied row of a key is the one that remains.  An aggregate of
     ``max(struct(order..., row...))``: partial aggregation keeps only one
     candidate per key per task before the shuffle.
     """

@@ -5,6 +5,7 @@ All rows here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -14,10 +15,22 @@ from pyspark.sql import functions as F
 from railstar import schemas
 from railstar.__main__ import main
 from railstar.operators.network import bfs_hops, connected_components
-from railstar.operators.quality import ColumnMismatchError
+from railstar.functions.times import format_date
+from railstar.operators.quality import (
+    ColumnMismatchError,
+    distinct_members,
+    high_water_mark,
+)
+from railstar.operators.shape import drop_columns, project_columns
 from railstar.plans import documents, raw_layer, reports, star, typed_layer
 from railstar.session import new_work_dir
-from railstar.sources.files import list_files, read_landing, scan_csv
+from railstar.sources.files import (
+    date_spine_between,
+    list_files,
+    read_landing,
+    scan_csv,
+    scan_table,
+)
 from railstar.sources.tables import landed_events, station_points, table_path
 from railstar.store import Store
 
@@ -169,3 +182,19 @@ def test_from_documents_to_the_star_by_command(spark, small_dir, tmp_path):
     store = Store(spark, at("store"))
     assert store.read("silver").count() == events > 0
     assert star.read_dims(store)["stations"].where("station_name IS NOT NULL").count() > 0
+
+
+def test_small_column_and_table_operators(spark):
+    rows = spark.createDataFrame([(1, "x", dt.date(2025, 3, 9)), (1, "x", dt.date(2025, 3, 9)),
+                                  (None, "y", None)], "a int, b string, d date")
+    assert project_columns(rows, ["b", "a"]).columns == ["b", "a"]
+    assert drop_columns(rows, ["a", "absent"]).columns == ["b", "d"]
+    assert distinct_members(rows, ["a", "b"]).count() == 2
+    assert rows.agg(high_water_mark(rows, "d")).first()[0] == dt.date(2025, 3, 9)
+    assert rows.limit(0).agg(high_water_mark(rows, "d")).first()[0] is None
+    assert rows.select(format_date("d", "dd.MM.yyyy")).first()[0] == "09.03.2025"
+    rows.createOrReplaceTempView("small_rows")
+    assert scan_table(spark, "small_rows").count() == 3
+    bounds = spark.createDataFrame([(dt.date(2025, 3, 1), dt.date(2025, 3, 3))], "a date, b date")
+    assert date_spine_between(spark, bounds, "a", "b").count() == 3
+    assert date_spine_between(spark, bounds, "b", "a").count() == 0
