@@ -22,8 +22,9 @@ from railstar.functions import (
     seconds_between,
     utc_date,
 )
+from railstar.operators.enrich import to_silver
 from railstar.operators.network import bfs_hops, connected_components, event_order, station_edges
-from railstar.operators.star import fact_with_natural_values, station_names
+from railstar.operators.star import FACT_VALUE_COLUMNS, fact_with_natural_values, station_names
 from railstar.operators.upsert import DuplicateSourceKeyError, latest_per_key, merge_upsert
 from railstar.plans import sql_parts as q
 from railstar.plans.star import (
@@ -686,3 +687,42 @@ GROUP BY source_file"""
 def late_correction_report(spark: SparkSession, tables: str) -> DataFrame:
     """How many rows of each landed file correct events landed earlier."""
     return late_corrections(landed_events(spark, tables))
+
+
+# ---------------------------------------------------------------- corrections the fact lacks
+
+def correction_drift(landed: DataFrame) -> DataFrame:
+    """Per month of departure: fact rows, and those that a later file corrected.
+
+    The fact keeps the version of an event from the first file that holds it.
+    A row of a later file corrects it if its actual time or its reported delay
+    differs; filled-in delays and exact repeats don't count.
+    """
+    typed = to_silver(landed, batch_cols=["source_file"],
+                      keep=["source_file", "file_modified_at", "differenceInMinutes"])
+    versions = typed.select(
+        "event_nk", F.struct("file_modified_at", "source_file").alias("file"), "actual_time",
+        F.col("differenceInMinutes").alias("reported"),
+        F.struct("actual_time", "difference_in_minutes", *FACT_VALUE_COLUMNS,
+                 F.col("differenceInMinutes").alias("reported")).alias("version"))
+    by_file = versions.groupBy("event_nk", "file").agg(F.max("version").alias("version"))
+    kept = by_file.groupBy("event_nk").agg(
+        F.min(F.struct("file", "version")).alias("first")).select(
+        "event_nk", F.col("first.file").alias("first_file"), "first.version")
+    # The fact has no rows without a station, an operator or a departure date.
+    kept = kept.where("version.station_short_code IS NOT NULL AND version.operator_short_code "
+                      "IS NOT NULL AND version.departure_date IS NOT NULL")
+    corrected = (versions.drop("version").distinct().join(kept, "event_nk")
+                 .where((F.col("file") > F.col("first_file"))
+                        & ~(F.col("actual_time").eqNullSafe(F.col("version.actual_time"))
+                            & F.col("reported").eqNullSafe(F.col("version.reported"))))
+                 .select("event_nk").distinct().withColumn("corrected", F.lit(1)))
+    return (kept.join(corrected, "event_nk", "left")
+            .groupBy(F.trunc("version.departure_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("fact_rows"),
+                 F.count("corrected").alias("corrected_rows")))
+
+
+def fact_correction_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How many fact rows per month keep a version that a later file corrected."""
+    return correction_drift(landed_events(spark, tables))

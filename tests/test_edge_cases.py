@@ -510,3 +510,19 @@ def test_join_operators(spark):
     assert date_dimension_join(events, cal, "d").count() == 1
     existing = spark.createDataFrame([("k1",)], "key string")
     assert [r.key for r in anti_join_new_rows(events, existing, "key").collect()] == ["k2"]
+
+
+def test_corrections_that_the_fact_lacks(spark):
+    from railstar.plans.reports import correction_drift
+    t0 = dt.datetime(2025, 1, 1)
+
+    def row(train, file, day, **values):
+        return feed_row(trainNumber=train, source_file=file,
+                        file_modified_at=t0 + dt.timedelta(days=day), **values)
+
+    rows = [row(1, "A", 0, differenceInMinutes=2.0), row(1, "B", 1, differenceInMinutes=5.0),
+            row(1, "C", 2, differenceInMinutes=6.0),  # corrected twice, counted once
+            row(2, "B", 1, differenceInMinutes=3.0), row(2, "C", 2, differenceInMinutes=3.0),
+            row(3, "C", 2, differenceInMinutes=None), row(3, "B", 1, differenceInMinutes=1.0)]
+    got = correction_drift(landed(spark, rows)).collect()
+    assert [(r.fact_rows, r.corrected_rows) for r in got] == [(3, 2)]
