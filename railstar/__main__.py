@@ -6,6 +6,8 @@
     python -m railstar archive --documents PATH --out PATH
     python -m railstar station-lookup --metadata PATH --out PATH
     python -m railstar star-refresh --store PATH --stations PATH
+    python -m railstar catch-up --landing PATH --store PATH --stations PATH
+    python -m railstar recover-dropped --store PATH --stations PATH
     python -m railstar calendar --store PATH --as-of 2025-03-31
     python -m railstar ingest --landing PATH --store PATH --stations PATH --checkpoint PATH
     python -m railstar report NAME --tables PATH --out PATH
@@ -23,7 +25,15 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from railstar import schemas
-from railstar.plans import documents, learning, raw_layer, reports, star, typed_layer
+from railstar.plans import (
+    documents,
+    learning,
+    raw_layer,
+    reports,
+    star,
+    typed_layer,
+    weekly_runs,
+)
 from railstar.session import build_session
 from railstar.sources.files import (
     list_files,
@@ -46,6 +56,7 @@ REPORTS = {
     "segment_running_times": reports.segment_running_times,
     "station_dwell_times": reports.station_dwell_times,
     "operator_punctuality": reports.operator_punctuality,
+    "missed_connections": reports.missed_connections,
     "overnight_events": reports.overnight_events,
     "duplicate_event_keys": reports.duplicate_event_keys,
     "late_correction_report": reports.late_correction_report,
@@ -87,6 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--store", required=True)
     r.add_argument("--stations", required=True,
                    help="folder that station-lookup wrote, or station metadata (Parquet)")
+    u = sub.add_parser("catch-up", help="do all weekly runs that landed files wait for")
+    u.add_argument("--landing", required=True)
+    u.add_argument("--store", required=True)
+    u.add_argument("--stations", required=True)
+    d = sub.add_parser("recover-dropped", help="bring in rows that came too late for a weekly run")
+    d.add_argument("--store", required=True)
+    d.add_argument("--stations", required=True)
     w = sub.add_parser("weekly-extract", help="write last week's events from train documents")
     w.add_argument("--documents", required=True, help="train documents (JSON)")
     w.add_argument("--out", required=True)
@@ -142,6 +160,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "star-refresh":
         silver = store.read("silver", schemas.SILVER_SCHEMA)
         star.star_refresh_job(store, silver, _stations(spark, args.stations))
+    elif args.command == "catch-up":
+        weekly_runs.catch_up(store, read_landing(spark, args.landing),
+                             _stations(spark, args.stations))
+    elif args.command == "recover-dropped":
+        weekly_runs.recover_dropped(store, _stations(spark, args.stations))
     elif args.command == "calendar":
         star.calendar_job(store, args.as_of, args.start)
     elif args.command == "ingest":

@@ -238,3 +238,19 @@ def fact_with_natural_values(fact: DataFrame, dim_stations: DataFrame, dim_opera
                "train_id", "left")
     j = j.join(dim_date.select("date_id", "date"), "date_id", "left")
     return j
+
+
+DESCRIBED_COLUMNS = [
+    "event_nk", "departure_date", *schemas.TRAIN_KEY, "station_short_code", "station_name",
+    "operator_short_code", "event_type", "cancelled", "scheduled_time", "actual_time",
+    "difference_in_minutes",
+]
+
+
+def described_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows with each id replaced by the values of its dimension row."""
+    return (fact.join(dims["stations"].drop("updated_at"), "station_id")
+            .join(dims["operators"].drop("updated_at"), "operator_id")
+            .join(dims["trains"].drop("updated_at"), "train_id")
+            .join(dims["date"].select("date_id", F.col("date").alias("departure_date")), "date_id")
+            .select(*DESCRIBED_COLUMNS))

@@ -12,12 +12,15 @@ from pyspark.sql import types as T
 
 from railstar import schemas
 from railstar.functions import iso_week, iso_week_year, month_start, parse_date
+from railstar.operators.enrich import to_silver
 from railstar.operators.incremental import previous_week_bounds
 from railstar.operators.shape import conform_schema, flatten_records, flatten_records_outer
+from railstar.operators.star import described_fact
+from railstar.plans.star import build_star, read_dims
 from railstar.session import new_work_dir
 from railstar.sources.files import date_spine, scan_csv
 from railstar.sources.tables import station_points, train_documents
-from railstar.store import rebalanced
+from railstar.store import Store, rebalanced
 
 # ---------------------------------------------------------------- scanning and flattening
 
@@ -165,13 +168,18 @@ FROM (SELECT *, unnest(CASE WHEN timeTableRows IS NULL OR len(timeTableRows) = 0
 """
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The event rows that ``archive_backfill`` wrote to ``path``."""
+    back = spark.read.option("basePath", path).parquet(path)
+    return back.select(*[F.col(c).cast(schemas.FEED_SCHEMA[c].dataType).alias(c)
+                         for c in schemas.FEED_COLUMNS])
+
+
 def archived_events(spark: SparkSession, tables: str) -> DataFrame:
     """The archive backfill of all documents, read back from its store."""
     out = new_work_dir(spark, "archive")
     archive_backfill(train_documents(spark, tables), out)
-    back = spark.read.option("basePath", out).parquet(out)
-    return back.select(*[F.col(c).cast(schemas.FEED_SCHEMA[c].dataType).alias(c)
-                         for c in schemas.FEED_COLUMNS])
+    return read_archive(spark, out)
 
 
 # ---------------------------------------------------------------- station lookup file
@@ -242,3 +250,20 @@ FROM causes GROUP BY ALL
 def delay_cause_breakdown(spark: SparkSession, tables: str) -> DataFrame:
     """Delay causes reported in the documents per cause code and month."""
     return delay_causes(train_documents(spark, tables, schemas.TRAIN_DOC_WITH_CAUSES_SCHEMA))
+
+
+# ---------------------------------------------------------------- documents to star
+
+def star_from_documents(store: Store, docs: DataFrame, points: DataFrame, clock=None) -> DataFrame:
+    """Build the star from train documents and station metadata alone.
+
+    The events are archived by departure day and the station names written as the lookup
+    CSV, both below the store; the typed rows, the dimensions and the fact then come
+    from those files.  Returns the fact with the values of its dimension rows.
+    """
+    events, stations = store.path("events"), store.path("station_lookup")
+    archive_backfill(docs, events)
+    write_station_lookup(points, stations)
+    typed = store.stage(to_silver(read_archive(store.spark, events)), "typed")
+    fact = build_star(store, typed, scan_csv(store.spark, stations), clock)
+    return described_fact(fact, read_dims(store))

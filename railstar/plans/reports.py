@@ -8,7 +8,7 @@ small however large the data grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railstar import schemas
@@ -726,3 +726,73 @@ def correction_drift(landed: DataFrame) -> DataFrame:
 def fact_correction_drift(spark: SparkSession, tables: str) -> DataFrame:
     """How many fact rows per month keep a version that a later file corrected."""
     return correction_drift(landed_events(spark, tables))
+
+
+# ---------------------------------------------------------------- connections
+
+def connection_counts(events: DataFrame, least: int = 5, most: int = 60) -> DataFrame:
+    """Changes between two trains at a station, and how many were kept or missed.
+
+    A change is an arrival and a departure of another run, planned ``least`` to ``most``
+    minutes later.  Events of one station with the same times are counted first, and only
+    those counts are paired, within the spans of time that can match; so the work is
+    bounded by the minutes of the timetable, not by pairs of trains.  Pairs within one run
+    are taken off again.
+    """
+    stops = events.where("commercialStop").select(
+        *RUN_KEY, "stationShortCode", "type", parse_timestamp("scheduledTime").alias("planned"),
+        parse_timestamp("actualTime").alias("actual"),
+        F.coalesce("cancelled", F.lit(False)).alias("cancelled"))
+
+    def side(rows: DataFrame, kind: str, name: str) -> DataFrame:
+        return rows.where(F.col("type") == kind).drop("type").withColumnsRenamed(
+            {c: f"{name}_{c}" for c in ("planned", "actual", "cancelled", "n")})
+
+    def span(minutes: int, planned: str) -> Column:
+        return F.floor((F.unix_seconds(planned) + 60 * minutes) / (60 * most))
+
+    wait = F.unix_millis("dep_planned") - F.unix_millis("arr_planned")
+    in_time = wait.between(60_000 * least, 60_000 * most)
+    moments = stops.groupBy("stationShortCode", "type", "planned", "actual", "cancelled").agg(
+        F.count(F.lit(1)).alias("n"))
+    arrivals = side(moments, "ARRIVAL", "arr").withColumn(
+        "span", F.explode(F.sequence(span(least, "arr_planned"), span(most, "arr_planned"))))
+    departures = side(moments, "DEPARTURE", "dep").withColumn("span", span(0, "dep_planned"))
+    pairs = (arrivals.join(departures, ["stationShortCode", "span"]).where(in_time)
+             .withColumn("n", F.col("arr_n") * F.col("dep_n")))
+    one_run = stops.withColumn("n", F.lit(1))
+    same_run = (side(one_run, "ARRIVAL", "arr").join(
+        side(one_run, "DEPARTURE", "dep"), [*RUN_KEY, "stationShortCode"]).where(in_time)
+        .withColumn("n", F.lit(-1).cast("long")))
+    cancelled = F.col("arr_cancelled") | F.col("dep_cancelled")
+    outcome = (F.when(cancelled | (F.col("dep_actual") < F.col("arr_actual")), "missed")
+               .when(F.col("dep_actual").isNull() | F.col("arr_actual").isNull(), "unknown")
+               .otherwise("kept"))
+    counted = pairs.select("stationShortCode", outcome.alias("outcome"), "n").unionByName(
+        same_run.select("stationShortCode", outcome.alias("outcome"), "n"))
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("outcome") == name, F.col("n")).otherwise(0)).alias(name)
+
+    return (counted.groupBy(F.col("stationShortCode").alias("station_short_code"))
+            .agg(F.sum("n").alias("connections"), total("kept"), total("missed"), total("unknown"))
+            .where("connections > 0"))
+
+
+MISSED_CONNECTIONS_SQL = f"""WITH {CURRENT_EVENTS_SQL},
+s AS (SELECT *, {q.ts('scheduledTime')} AS t, {q.ts('actualTime')} AS at FROM current WHERE commercialStop),
+p AS (SELECT a.stationShortCode AS station_short_code,
+             CASE WHEN a.cancelled OR d.cancelled OR coalesce(d.at < a.at, false) THEN 'missed'
+                  WHEN a.at IS NULL OR d.at IS NULL THEN 'unknown' ELSE 'kept' END AS outcome
+      FROM s a JOIN s d ON a.stationShortCode = d.stationShortCode AND a."type" = 'ARRIVAL'
+       AND d."type" = 'DEPARTURE' AND d.t BETWEEN a.t + INTERVAL 5 MINUTE AND a.t + INTERVAL 60 MINUTE
+       AND (a.departureDate, a.trainNumber) IS DISTINCT FROM (d.departureDate, d.trainNumber))
+SELECT station_short_code, count(*) AS connections, count(*) FILTER (WHERE outcome = 'kept') AS kept,
+       count(*) FILTER (WHERE outcome = 'missed') AS missed,
+       count(*) FILTER (WHERE outcome = 'unknown') AS unknown
+FROM p GROUP BY 1"""
+
+
+def missed_connections(spark: SparkSession, tables: str) -> DataFrame:
+    """Changes between passenger trains that each station offers, kept and missed."""
+    return connection_counts(current_events(landed_events(spark, tables)))

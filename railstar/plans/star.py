@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from railstar import schemas
 from railstar.operators.enrich import to_silver
 from railstar.operators.incremental import parameter_value
-from railstar.functions import utc_date
+from railstar.functions import parse_date, utc_date
 from railstar.operators.star import (
     build_dim_date,
     build_dim_date_for,
@@ -226,6 +226,27 @@ def train_dimension(spark: SparkSession, tables: str) -> DataFrame:
     return store.read("dim_trains", schemas.DIM_TRAINS_SCHEMA)
 
 
+def calendar_build(spark: SparkSession, tables: str, start: dt.date | str | None = None,
+                   end: dt.date | str | None = None) -> DataFrame:
+    """Calendar from ``start`` to ``end``, by default over all departure dates."""
+    day = parse_date("departureDate")
+    first, last = landed_events(spark, tables).agg(F.min(day), F.max(day)).first()
+    store = Store(spark, new_work_dir(spark, "calendar"))
+    seed_parameters(store, job_parameters(spark, tables))
+    return calendar_job(store, end or last, start or first)
+
+
+CALENDAR_BUILD_SQL = """
+WITH span AS (SELECT min(CAST(departureDate AS DATE)) AS lo, max(CAST(departureDate AS DATE)) AS hi
+              FROM timetable_events)
+SELECT d::DATE AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day, CAST(dayofweek(d) + 1 AS INTEGER) AS weekday,
+       dayname(d) AS weekday_name, dayofweek(d) IN (0, 6) AS is_weekend,
+       CAST(week(d) AS INTEGER) AS week_number, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(date_diff('day', lo, d::DATE) + 1 AS INTEGER) AS date_id
+FROM span, unnest(range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY)) t(d)"""
+
+
 def fact_build(spark: SparkSession, tables: str) -> DataFrame:
     """First-run fact over all landed events, read back from the store."""
     store, silver = _star_store(spark, tables, "fact")
