@@ -9,37 +9,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.llm.corpus import documents, staged
+from railstar.llm.corpus import beside_other_columns, documents, staged
 from railstar.llm.exact_dedup import DigestIndex, mark_copies
 from railstar.llm.language_id import UNKNOWN, identify_languages
 from railstar.llm.mixing import mix_sources, repeated
 from railstar.llm.packing import pack_sequences
-from railstar.llm.simhash import near_duplicates
+from railstar.llm.simhash import without_near_duplicates
 from railstar.llm.tokens import default_tokenizer_path
 from railstar.session import new_work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language; ``lang`` becomes the predicted one."""
-    found = identify_languages(docs, docs).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return beside_other_columns(
+        docs, ["text", "lang"], lambda rows: identify_languages(rows, rows)
+        .where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
     index = DigestIndex(spark, new_work_dir(spark, "digest-index"))
-    return mark_copies(docs, index).where("kept").select(*docs.columns)
+    return beside_other_columns(docs, ["doc_id", "text"],
+                                lambda rows: mark_copies(rows, index).where("kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    kept = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return without_near_duplicates(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and thin documents until the sources have their target weights."""
-    return repeated(mix_sources(docs)).select(*docs.columns)
+    return beside_other_columns(docs, ["doc_id", "source", "text"],
+                                lambda rows: repeated(mix_sources(rows)))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

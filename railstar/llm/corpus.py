@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,29 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents")
 
 
+def beside_other_columns(docs: DataFrame, used: list[str], work: Callable[[DataFrame], DataFrame],
+                         new: tuple[str, ...] = ()) -> DataFrame:
+    """``work(docs)``, with the columns of ``docs`` that it does not use out of its way.
+
+    They are renamed while ``work`` runs, so none can clash with a column that it makes.
+    Returns the columns of ``docs`` and then ``new``, which replace equally named ones.
+    """
+    names = [c if c in used else f"other_{i}" for i, c in enumerate(docs.columns)]
+    kept = [(c, name) for c, name in zip(docs.columns, names) if c not in new]
+    found = work(docs.toDF(*names)).select(*[name for _, name in kept], *new)
+    return found.toDF(*[c for c, _ in kept], *new)
+
+
+def stored_row() -> Column:
+    """Where a row of a stored table lies: its file and its place in the file.
+
+    The place is the same in every scan.  ``monotonically_increasing_id`` is not: it counts
+    within tasks, and a cluster that lost an executor may split the next scan differently.
+    """
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                    F.col("_metadata.row_index").alias("place"))
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared area and read it back.
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.llm.corpus import SPACES, documents, staged
+from railstar.llm.corpus import SPACES, beside_other_columns, documents, staged, stored_row
 from railstar.session import new_work_dir
 
 # ``duplicate_groups`` over the table ``documents``.
@@ -45,8 +45,8 @@ class DigestIndex:
         self.buckets = buckets
         self.table = "digest_index_" + hashlib.md5(path.encode()).hexdigest()
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (text_sha256 STRING, keep_id BIGINT, "
-                  f"keep_row BIGINT, batch STRING) USING parquet CLUSTERED BY (text_sha256) "
-                  f"SORTED BY (text_sha256) INTO {buckets} BUCKETS LOCATION '{path}'")
+                  "keep_row STRUCT<file: BIGINT, place: BIGINT>, batch STRING) USING parquet "
+                  f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS LOCATION '{path}'")
 
     def entries(self) -> DataFrame:
         return self.spark.table(self.table)
@@ -68,11 +68,15 @@ def mark_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     others.  ``group_size`` counts the batch's rows with the text.  Null and empty
     texts are equal.  An empty table gives no rows and leaves the index as it is.
     """
-    docs = (docs.drop("keep_id", "group_size", "kept", "text_sha256")
-            .withColumn("_row", F.monotonically_increasing_id())
+    return beside_other_columns(docs, ["doc_id", "text"], lambda rows: _mark(rows, index),
+                                ("keep_id", "group_size", "kept", "text_sha256"))
+
+
+def _mark(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    docs = (docs.withColumn("row", stored_row())
             .withColumn("text_sha256", text_digest(F.col("text"))))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"),
-                           F.col("doc_id").cast("long").alias("id"), F.col("_row").alias("row")))
+                           F.col("doc_id").cast("long").alias("id"), F.col("row")))
     texts = staged(docs.groupBy("text_sha256").agg(first.alias("first"),
                                                    F.count(F.lit(1)).alias("group_size")), "texts")
     batch = uuid.uuid4().hex
@@ -81,10 +85,9 @@ def mark_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
                             F.col("first.row").alias("keep_row"), F.lit(batch).alias("batch")))
     keepers = texts.join(index.entries().hint("merge"), "text_sha256").select(
         "text_sha256", "group_size", "keep_id",
-        F.when(F.col("batch") == batch, F.col("keep_row")).alias("_keep_row"))
+        F.when(F.col("batch") == batch, F.col("keep_row")).alias("own_row"))
     return (docs.join(staged(keepers, "keepers"), "text_sha256")
-            .withColumn("kept", F.coalesce(F.col("_row") == F.col("_keep_row"), F.lit(False)))
-            .drop("_row", "_keep_row"))
+            .withColumn("kept", F.coalesce(F.col("row") == F.col("own_row"), F.lit(False))))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

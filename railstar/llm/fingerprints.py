@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.llm.corpus import documents, staged
+from railstar.llm.corpus import documents, staged, stored_row
 from railstar.operators.keys import assign_surrogate_keys
 
 # Two entries are summed in each 64-bit number, 32 bits apart, so that sums cannot meet.
@@ -120,7 +120,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+    rows = docs.select(stored_row().alias("row"), "doc_id",
                        F.coalesce("text", F.lit("")).alias("text"))
     edits = with_next_start(rows, "row")
     both = edits.select("row", "doc_id", "n_chars", "next_key", F.posexplode(

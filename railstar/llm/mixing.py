@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.llm.corpus import SPACES, documents, staged
+from railstar.llm.corpus import SPACES, beside_other_columns, documents, staged
 from railstar.operators.keys import assign_surrogate_keys
 
 # Draws are compared in steps: first by the upper bits, then by the lower bits.
@@ -86,8 +86,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     A null text has no words, a null source is a source of its own, and rows that repeat
     share their draw.  An empty table gives no rows.
     """
-    new = ["size", "source_size", "target", "copies"]
-    docs = (docs.drop(*new).withColumn("size", word_count(F.col("text")))
+    return beside_other_columns(
+        docs, ["doc_id", "source", "text"], lambda rows: _mix(rows, weights, share, most),
+        ("size", "source_size", "target", "copies"))
+
+
+def _mix(docs: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
+    docs = (docs.withColumn("size", word_count(F.col("text")))
             .withColumn("source_key", F.coalesce(F.concat(F.lit("s"), "source"), F.lit(NO_SOURCE)))
             .withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"),
                                                      64 - 2 * _STEP_BITS)))
@@ -111,9 +116,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     rates = staged(targets.join(border, "source_key", "left").select(
         "source_key", "source_size", "target", "times",
         F.coalesce("border", otherwise).alias("border")), "rates")
-    return (docs.join(rates, "source_key")
-            .withColumn("copies", F.col("times") + (F.col("draw") < F.col("border")).cast("long"))
-            .drop("source_key", "times", "border", "draw"))
+    return docs.join(rates, "source_key").withColumn(
+        "copies", F.col("times") + (F.col("draw") < F.col("border")).cast("long"))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.llm.corpus import documents, staged
+from railstar.llm.corpus import beside_other_columns, documents, staged, stored_row
 from railstar.operators.network import connected_components
 
 HASH_SEED = 42
@@ -156,13 +156,14 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return nodes.mapInArrow(_links_in_nodes(max_bits), "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for each row of ``docs``.
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
+                    key: str = "doc_id") -> DataFrame:
+    """(key, fingerprint, component_id) for each row of ``docs``.
 
-    ``docs`` needs ``doc_id`` and ``text``; further columns are ignored.  Fingerprints
+    ``docs`` needs ``text`` and the column ``key``; further columns are ignored.  Fingerprints
     with at most ``max_bits`` differing bits are linked, and ``component_id`` is the smallest
-    ``doc_id`` that links lead to.  Null and empty texts have fingerprint 0 and link
-    like any other.  Repeated rows stay; a null id is never a component's id unless
+    ``key`` that links lead to.  Null and empty texts have fingerprint 0 and link
+    like any other.  Repeated rows stay; a null key is never a component's id unless
     the component has no other.  An empty table gives no rows.
     """
 
@@ -171,17 +172,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
         found = np.fromiter((simhash(t, shingle) for t in texts), np.uint64, len(texts))
         return pd.Series(found.view(np.int64))
 
-    marked = staged(docs.select(F.col("doc_id").cast("long"),
-                                fingerprints("text").alias("fingerprint")), "fingerprints")
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    marked = staged(docs.select(key, fingerprints("text").alias("fingerprint")), "fingerprints")
+    prints = marked.groupBy("fingerprint").agg(F.min(key).alias("first"))
     links = staged(near_links(prints, max_bits), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("v")).distinct()
     parts = connected_components(ends, links).withColumnRenamed("v", "fingerprint")
     grouped = prints.join(parts, "fingerprint", "left").withColumn(
         "part", F.coalesce("component", "fingerprint"))
-    least = grouped.groupBy("part").agg(F.min("first_id").alias("component_id"))
+    least = grouped.groupBy("part").agg(F.min("first").alias("component_id"))
     groups = staged(grouped.join(least, "part").select("fingerprint", "component_id"), "groups")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(groups, "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates, with all its columns.
+
+    The row with the smallest ``doc_id`` stays; null ids come last, and of rows that share the
+    id the first stored one stays.  ``docs`` must come from stored files, as rows are told
+    apart by their place there.
+    """
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", stored_row().alias("row"))
+    found = near_duplicates(docs.select(rank.alias("rank"), "text"), shingle, max_bits, "rank")
+    kept = (found.where(F.col("rank.row") == F.col("component_id.row"))
+            .select(F.col("rank.row").alias("row")))
+    return beside_other_columns(docs, [], lambda rows: rows.withColumn("row", stored_row())
+                                .join(kept, "row", "left_semi"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
