@@ -14,6 +14,7 @@ grows with the corpus is held in one place.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -30,15 +31,63 @@ _SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_token
                      ("score", pa.float64())])
 # Stands for the end of a text.  No word is empty, so none equals it.
 _END = b""
+# Pairs of up to so many customers have the weights of all their seatings listed.
+_LISTED = 256
+
+
+@lru_cache(maxsize=8)
+def _log_seatings(discount: float) -> np.ndarray:
+    """Entry [c, t]: log of the total weight of all ways to seat c customers at t tables."""
+    ways = np.full((_LISTED + 1, _LISTED + 1), -np.inf)
+    ways[1, 1] = 0.0
+    for c in range(1, _LISTED):
+        t = np.arange(1, c + 1)
+        ways[c + 1, t] = ways[c, t] + np.log(c - discount * t)
+        ways[c + 1, 1:c + 2] = np.logaddexp(ways[c + 1, 1:c + 2], ways[c, :c + 1])
+    return ways
+
+
+def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float,
+                rng: np.random.Generator) -> np.ndarray:
+    """Draw each pair's number of tables, with all its customers seated anew.
+
+    t tables have probability in proportion to ``weight ** t`` times the ways to seat the
+    customers at them.  Up to ``_LISTED`` customers this is drawn exactly; for more, from
+    a binomial distribution with the mean and variance of the saddle point of the ways'
+    generating function, whose mean is less than one table off.
+    """
+    tables = np.minimum(customers, 1)
+    log_weight = np.log(np.maximum(weight, 1e-300))
+    order = np.argsort(customers, kind="stable")
+    sizes, starts = np.unique(customers[order], return_index=True)
+    for c, first, end in zip(sizes, starts, [*starts[1:], len(order)]):
+        if not 1 < c <= _LISTED:
+            continue
+        for start in range(first, end, 1 << 16):
+            who = order[start:min(end, start + (1 << 16))]
+            log_share = _log_seatings(discount)[c, 1:c + 1] + np.outer(
+                log_weight[who], np.arange(1, c + 1))
+            share = np.cumsum(np.exp(log_share - log_share.max(1, keepdims=True)), axis=1)
+            tables[who] = 1 + (share < rng.random((len(who), 1)) * share[:, -1:]).sum(1)
+    many = np.flatnonzero(customers > _LISTED)
+    if len(many):
+        c, x = customers[many], weight[many]
+        low, high = np.zeros(len(many)), np.full(len(many), 1e5)
+        for _ in range(60):
+            q = (low + high) / 2
+            above = np.log(-np.expm1(-q)) + q * (1 - discount) > np.log(c) - log_weight[many]
+            low, high = np.where(above, low, q), np.where(above, q, high)
+        mean = -x * np.expm1(-q * discount) / discount
+        variance = mean - c / (1 + (1 - discount) * np.expm1(np.minimum(q, 700)))
+        chance = np.clip(1 - variance / np.maximum(mean, 1e-300), 1e-9, 1.0)
+        trials = np.maximum(1, np.rint(mean / chance)).astype(np.int64)
+        tables[many] = np.minimum(c, 1 + rng.binomial(trials, np.minimum(1, mean / trials)))
+    return tables
 
 
 class Restaurants:
-    """All contexts of one length: for each pair of context and word, its customers.
-
-    A pair's customers sit at tables; ``table_of`` has a table number for each customer
-    and ``at_table`` the customers of each table.  Pairs with one customer need one
-    table and are never reseated.
-    """
+    """All contexts of one length: for each pair of context and word, its customers and
+    the number of tables they sit at."""
 
     def __init__(self, context: np.ndarray, parent: np.ndarray, discount: float,
                  concentration: float):
@@ -48,19 +97,14 @@ class Restaurants:
         self.concentration = concentration
         self.n_contexts = int(context.max()) + 1 if len(context) else 0
 
-    def seat(self, customers: np.ndarray, rng: np.random.Generator) -> None:
-        """First seating: about as many tables for c customers as c to the discount."""
+    def seat(self, customers: np.ndarray, tables: np.ndarray | None = None) -> None:
+        """Let customers in.  ``tables`` are those of an earlier seating; without them,
+        c customers start at about as many as c to the discount."""
+        if tables is None:
+            tables = np.ceil(customers ** self.discount).astype(np.int64)
         self.customers = customers
         self.in_context = np.bincount(self.context, customers, self.n_contexts)
-        tables = np.ceil(customers ** self.discount).astype(np.int64)
-        self.tables = tables
-        self.several = np.flatnonzero(customers > 1)
-        n, t = customers[self.several], tables[self.several]
-        self.first = np.cumsum(n) - n
-        place = np.arange(n.sum()) - np.repeat(self.first, n)
-        # As many table numbers as customers, so that a new table always finds one free.
-        self.table_of = np.repeat(self.first, n) + place % np.repeat(t, n)
-        self.at_table = np.bincount(self.table_of, minlength=len(self.table_of))
+        self.tables = np.clip(tables, np.minimum(customers, 1), customers)
 
     def open_share(self) -> np.ndarray:
         """For each context, the weight of opening a new table."""
@@ -73,47 +117,15 @@ class Restaurants:
         return ((seated + self.open_share()[self.context] * above)
                 / (self.concentration + self.in_context)[self.context])
 
-    def resample(self, above: np.ndarray, rng: np.random.Generator, moves: int) -> None:
-        """Gibbs sampling: up to ``moves`` random customers of each pair get up and sit
-        down again, by the seating rule given everyone else."""
-        pairs = self.several
-        size = self.customers[pairs]
-        new_weight = (self.open_share()[self.context] * above)[pairs]
-        for move in range(moves):
-            now = np.flatnonzero(size > move)
-            if not len(now):
-                break
-            n, first = size[now], self.first[now]
-            who = first + (rng.random(len(now)) * n).astype(np.int64)
-            left = self.table_of[who]
-            self.at_table[left] -= 1
-            self.tables[pairs[now]] -= self.at_table[left] == 0
-            occupied = n - 1 - self.discount * self.tables[pairs[now]]
-            opens = rng.random(len(now)) * (new_weight[now] + occupied) < new_weight[now]
-            # A table is joined in proportion to its customers less the discount: follow
-            # a random other customer, and draw again with the discount's probability.
-            waiting = np.flatnonzero(~opens)
-            while len(waiting):
-                follow = first[waiting] + (rng.random(len(waiting)) * n[waiting]).astype(np.int64)
-                table = self.table_of[follow]
-                others = self.at_table[table]
-                joins = (follow != who[waiting]) & (
-                    rng.random(len(waiting)) * others < others - self.discount)
-                self.table_of[who[waiting[joins]]] = table[joins]
-                self.at_table[table[joins]] += 1
-                waiting = waiting[~joins]
-            self._open_tables(now[opens], who[opens], first[opens], n[opens], rng)
-
-    def _open_tables(self, rows: np.ndarray, who: np.ndarray, first: np.ndarray, n: np.ndarray,
-                     rng: np.random.Generator) -> None:
-        self.tables[self.several[rows]] += 1
-        free = self.table_of[who]
-        while len(who):
-            empty = self.at_table[free] == 0
-            self.table_of[who[empty]] = free[empty]
-            self.at_table[free[empty]] = 1
-            who, first, n = who[~empty], first[~empty], n[~empty]
-            free = first + (rng.random(len(who)) * n).astype(np.int64)
+    def resample(self, above: np.ndarray, rng: np.random.Generator) -> None:
+        """Gibbs sampling: every customer of every pair is seated anew.
+
+        Given a gamma variable for each context, drawn from its number of tables, the
+        pairs of a context do not depend on each other and are drawn all at once.
+        """
+        opening = self.discount * rng.gamma(self.open_share() / self.discount)
+        self.tables = draw_tables(self.customers, opening[self.context] * above,
+                                  self.discount, rng)
 
 
 def _split(text: str | None) -> list[bytes]:
@@ -134,7 +146,7 @@ def _count_words(rows: pa.Table) -> pa.Table:
 
 
 def predictive(tokens: np.ndarray, starts: np.ndarray, training: np.ndarray, base: np.ndarray,
-               order: int, samples: int, moves: int, seed: int) -> np.ndarray:
+               order: int, samples: int, seed: int) -> np.ndarray:
     """Probability of each token after the ``order - 1`` tokens before it, averaged over
     seatings sampled one after another.
 
@@ -165,7 +177,7 @@ def predictive(tokens: np.ndarray, starts: np.ndarray, training: np.ndarray, bas
         counts.append(n)
         parent = pair
     for level, restaurants in zip(range(order - 1, -1, -1), reversed(levels)):
-        restaurants.seat(counts[level], rng)
+        restaurants.seat(counts[level])
         if level:
             counts[level - 1] = np.bincount(restaurants.parent, restaurants.tables,
                                             len(levels[level - 1].context)).astype(np.int64)
@@ -174,7 +186,7 @@ def predictive(tokens: np.ndarray, starts: np.ndarray, training: np.ndarray, bas
         above = base
         for restaurants in levels:
             expected = above[restaurants.parent]
-            restaurants.resample(expected, rng, moves)
+            restaurants.resample(expected, rng)
             above = restaurants.probability(expected)
         total += above
         for level in range(order - 1, 0, -1):
@@ -182,11 +194,11 @@ def predictive(tokens: np.ndarray, starts: np.ndarray, training: np.ndarray, bas
                 # Tables opened or closed below change who sits above.
                 levels[level - 1].seat(np.bincount(
                     levels[level].parent, levels[level].tables,
-                    len(levels[level - 1].context)).astype(np.int64), rng)
+                    len(levels[level - 1].context)).astype(np.int64), levels[level - 1].tables)
     return (total / samples)[parent]
 
 
-def _score_shard(n_words: int, n_distinct: int, order: int, samples: int, moves: int
+def _score_shard(n_words: int, n_distinct: int, order: int, samples: int
                  ) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     def score(key: tuple, rows: pa.Table, words: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -200,7 +212,7 @@ def _score_shard(n_words: int, n_distinct: int, order: int, samples: int, moves:
         tokens, starts = np.concatenate(parts), np.cumsum(lengths) - lengths
         held_out = rows.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         found = predictive(tokens, starts, np.repeat(~held_out, lengths), base, order, samples,
-                           moves, seed=key[0].as_py())
+                           seed=key[0].as_py())
         return pa.Table.from_arrays([
             rows.column("doc_id"), pa.array(held_out), pa.array(lengths),
             pa.array(np.add.reduceat((in_corpus > 0)[tokens].astype(np.int64), starts)),
@@ -210,7 +222,7 @@ def _score_shard(n_words: int, n_distinct: int, order: int, samples: int, moves:
     return score
 
 
-def score_texts(docs: DataFrame, order: int = 3, samples: int = 2, moves: int = 8,
+def score_texts(docs: DataFrame, order: int = 3, samples: int = 2,
                 shard_chars: int = 1 << 23) -> DataFrame:
     """Log10 probability of each whole text under a model of the training texts.
 
@@ -224,8 +236,7 @@ def score_texts(docs: DataFrame, order: int = 3, samples: int = 2, moves: int =
     training texts), ``train_tokens``, ``base_score`` (by smoothed word frequencies
     alone) and ``score``.  Word frequencies come from all training texts, contexts of up to
     ``order - 1`` words from those in the text's shard of about ``shard_chars``
-    characters.  ``samples`` seatings are averaged, each after up to ``moves`` Gibbs
-    moves for each pair of context and word.
+    characters.  ``samples`` seatings are averaged; every customer is seated anew for each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text",
                        F.coalesce("held_out", F.lit(False)).alias("held_out"))
@@ -242,7 +253,7 @@ def score_texts(docs: DataFrame, order: int = 3, samples: int = 2, moves: int =
         F.count(F.when(F.col("first") & (F.col("in_corpus") > 0), 1))).first()
     scored = (dealt.groupBy("shard").cogroup(words.select("shard", "word", "in_corpus")
                                              .groupBy("shard"))
-              .applyInArrow(_score_shard(n_words, n_distinct, order, samples, moves),
+              .applyInArrow(_score_shard(n_words, n_distinct, order, samples),
                             SCORE_SCHEMA))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known",
                          F.lit(n_words).cast("long").alias("train_tokens"), "base_score", "score")

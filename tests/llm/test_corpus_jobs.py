@@ -177,19 +177,35 @@ def test_seating_stays_consistent():
     context = np.sort(rng.integers(0, 9, 200))
     customers = rng.integers(0, 30, 200)
     r = lm_scoring.Restaurants(context, np.arange(200), 0.5, 1.0)
-    r.seat(customers, rng)
+    r.seat(customers)
     above = np.full(200, 1 / 200)
     for _ in range(20):
-        r.resample(above, rng, 8)
-    assert r.at_table.min() >= 0 and r.at_table.sum() == customers[customers > 1].sum()
-    tables = np.add.reduceat(r.at_table > 0, r.first)
-    assert (tables == r.tables[r.several]).all() and (r.tables <= customers).all()
+        r.resample(above, rng)
+        assert (r.tables >= np.minimum(customers, 1)).all() and (r.tables <= customers).all()
     assert (r.tables[customers == 1] == 1).all() and (r.tables[customers == 0] == 0).all()
     assert np.allclose(np.bincount(context, r.probability(above)),
                        1 - (1 - np.bincount(context, above)) * r.open_share()
                        / (1.0 + r.in_context))
 
 
+@pytest.mark.parametrize("customers", [2, 40, 3000])
+@pytest.mark.parametrize("weight", [0.5, 60.0, 5000.0])
+def test_all_customers_of_a_pair_are_seated_anew(customers, weight):
+    discount, ways = 0.6, np.array([0.0, 1.0])
+    for c in range(1, customers):
+        t = np.arange(c + 2)
+        ways = np.append(ways, 0) * (c - discount * t) + weight * np.append(0, ways)
+        ways /= ways.sum()
+    mean = ways @ np.arange(customers + 1)
+    spread = np.sqrt(ways @ (np.arange(customers + 1) - mean) ** 2)
+    r = lm_scoring.Restaurants(np.zeros(4000, int), np.arange(4000), discount, 1.0)
+    r.seat(np.full(4000, customers))
+    above = np.full(4000, weight / r.open_share()[0])
+    r.resample(above, np.random.default_rng(3))
+    assert abs(r.tables.mean() - mean) < 0.1 * spread + 0.01 * mean
+    assert abs(r.tables.std() - spread) < 0.1 * spread + 0.01
+
+
 def test_languages_of_held_out_texts(docs):
     learn = docs.where("doc_id % 2 = 0")
     rows = language_id.identify_languages(docs, learn).collect()
