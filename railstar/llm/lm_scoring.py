@@ -5,34 +5,33 @@ A customer who opens a table also enters the restaurant of the next shorter cont
 so contexts with the same last words share a parent.  Above the shortest context stand
 the word frequencies of the whole training corpus.
 
-The corpus is dealt into shards of a fixed amount of text by a hash of each document,
-and their number grows with the corpus.  Word counts are summed over all shards; the restaurants of a
-shard are seated and sampled on their own, so shards run in parallel and nothing that
-grows with the corpus is held in one place.
+All texts learn from all training texts.  Pairs of context and word are counted over the
+whole corpus and stored as tables, one for each length of context.  Sampling goes through the
+restaurants of one length after the other, each restaurant within one task; the
+shortest context, which has every word of the corpus, is split over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import count
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstar.llm.corpus import documents, in_fold, staged
 
-SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, "
-                "base_score double, score double")
-_SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                     ("n_known", pa.int64()), ("base_score", pa.float64()),
-                     ("score", pa.float64())])
 # Stands for the end of a text.  No word is empty, so none equals it.
 _END = b""
 # Pairs of up to so many customers have the weights of all their seatings listed.
 _LISTED = 256
+_CONCENTRATION = 1.0
+# Pairs and tokens that a task holds at once, about.
+_TASK_PAIRS = 1 << 20
+_BATCH_TOKENS = 1 << 17
 
 
 @lru_cache(maxsize=8)
@@ -89,10 +88,8 @@ class Restaurants:
     """All contexts of one length: for each pair of context and word, its customers and
     the number of tables they sit at."""
 
-    def __init__(self, context: np.ndarray, parent: np.ndarray, discount: float,
-                 concentration: float):
+    def __init__(self, context: np.ndarray, discount: float, concentration: float):
         self.context = context
-        self.parent = parent
         self.discount = discount
         self.concentration = concentration
         self.n_contexts = int(context.max()) + 1 if len(context) else 0
@@ -128,102 +125,177 @@ class Restaurants:
                                   self.discount, rng)
 
 
-def _split(text: str | None) -> list[bytes]:
-    return [*(text or "").encode().lower().split(), _END]
-
-
-def _count_words(rows: pa.Table) -> pa.Table:
-    """Distinct words of a shard, with their number in training texts."""
-    counts: dict[bytes, int] = {}
-    get = counts.get
-    for text, held_out in zip(rows.column("text"), rows.column("held_out").to_pylist()):
-        step = 0 if held_out else 1
-        for word in _split(text.as_py()):
-            counts[word] = get(word, 0) + step
-    return pa.table({"shard": pa.array([rows.column("shard")[0].as_py()] * len(counts), pa.int64()),
-                     "word": pa.array(counts.keys(), pa.binary()),
-                     "n": pa.array(counts.values(), pa.int64())})
-
-
-def predictive(tokens: np.ndarray, starts: np.ndarray, training: np.ndarray, base: np.ndarray,
-               order: int, samples: int, seed: int) -> np.ndarray:
-    """Probability of each token after the ``order - 1`` tokens before it, averaged over
-    seatings sampled one after another.
-
-    ``tokens`` are the word numbers of all documents in a row, ``starts`` the places where
-    documents begin, ``training`` marks tokens to learn from, and ``base`` is the
-    probability of each word in the corpus.
+class WordNumbers(dict):
+    """A 64-bit number for each word, the same in every task; up to ``capacity`` are remembered."""
+
+    def __init__(self, capacity: int = 500_000):
+        super().__init__()
+        self.capacity = capacity
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.capacity:
+            self.clear()
+        number = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little",
+                                             signed=True)
+        return number
+
+    def of(self, text: str | None) -> np.ndarray:
+        words = [*(text or "").encode().lower().split(), _END]
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+def _number_tokens(words: list[str]) -> Callable[[Iterator[pa.RecordBatch]],
+                                                 Iterator[pa.RecordBatch]]:
+    """A row for each token: its text's other columns, its word and the words before it."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordNumbers()
+
+        def rows(batch: pa.RecordBatch, first: int, texts: list[np.ndarray]) -> pa.RecordBatch:
+            lengths = np.array([len(t) for t in texts])
+            tokens = np.concatenate(texts)
+            place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            # Zero stands for the places before a text's first word.
+            before = [np.where(place >= n, np.roll(tokens, n), 0) for n in range(len(words))]
+            text = pa.array(np.repeat(np.arange(first, first + len(texts)), lengths))
+            kept = ["row", "doc_id", "held_out"]
+            return pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(text) for c in kept), *map(pa.array, before)],
+                names=[*kept, *words])
+
+        for batch in batches:
+            first, texts, size = 0, [], 0
+            for i, text in enumerate(batch.column("text")):
+                texts.append(numbers.of(text.as_py()))
+                size += len(texts[-1])
+                if size >= _BATCH_TOKENS:
+                    yield rows(batch, first, texts)
+                    first, texts, size = i + 1, [], 0
+            if texts:
+                yield rows(batch, first, texts)
+
+    return number
+
+
+def _in_order(batches: Iterator[pa.RecordBatch], keys: list[str]
+              ) -> tuple[pa.Table | None, np.ndarray, np.random.Generator]:
+    """All rows of a task by ``keys``, the keys, and random numbers that depend on them only."""
+    found = [b for b in batches if b.num_rows]
+    if not found:
+        return None, np.empty((0, 0)), np.random.default_rng(0)
+    rows = pa.Table.from_batches(found)
+    order = np.lexsort([rows.column(k).to_numpy() for k in reversed(keys)])
+    rows = rows.take(pa.array(order))
+    values = np.array([rows.column(k).to_numpy() for k in keys])
+    return rows, values, np.random.default_rng(values[:, 0].view(np.uint64))
+
+
+def _with(rows: pa.Table, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for name, values in columns.items():
+        rows = rows.set_column(rows.column_names.index(name), name, pa.array(values))
+    yield from rows.to_batches(max_chunksize=_BATCH_TOKENS)
+
+
+def _seat_contexts(context: list[str], discount: float
+                   ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Seat whole restaurants anew; ``above`` becomes the probability of each pair."""
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, keys, rng = _in_order(batches, [*context, "word_0"])
+        if rows is None:
+            return
+        new = (np.diff(keys[:-1], axis=1, prepend=keys[:-1, :1]) != 0).any(axis=0)
+        restaurants = Restaurants(np.cumsum(new), discount, _CONCENTRATION)
+        restaurants.seat(rows.column("customers").to_numpy(), rows.column("tables").to_numpy())
+        above = rows.column("above").to_numpy()
+        restaurants.resample(above, rng)
+        yield from _with(rows, tables=restaurants.tables, above=restaurants.probability(above))
+
+    return seat
+
+
+def _seat_words(opening: float, discount: float
+                ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Seat a part of one restaurant anew, whose weight of new tables is ``opening``."""
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, _, rng = _in_order(batches, ["word_0"])
+        if rows is not None:
+            yield from _with(rows, tables=draw_tables(
+                rows.column("customers").to_numpy(), opening * rows.column("above").to_numpy(),
+                discount, rng))
+
+    return seat
+
+
+def _sum(pairs: DataFrame, column: str) -> int:
+    return pairs.agg(F.sum(column)).first()[0] or 0
+
+
+def _resample(pairs: DataFrame, context: list[str], discount: float, tasks: int,
+              seed: int) -> DataFrame:
+    """Seat all customers of one length of context anew.
+
+    ``above`` has the probability of each pair's parent, and that of the pair afterwards.
+    """
+    if context:
+        return pairs.repartition(tasks, *context).mapInArrow(
+            _seat_contexts(context, discount), pairs.schema)
+    pairs = staged(pairs, "words")
+    share = _CONCENTRATION + discount * _sum(pairs, "tables")
+    opening = discount * np.random.default_rng(seed).gamma(share / discount)
+    seated = staged(pairs.repartition(tasks, "word_0").mapInArrow(
+        _seat_words(float(opening), discount), pairs.schema), "words")
+    share = _CONCENTRATION + discount * _sum(seated, "tables")
+    return seated.withColumn("above", (
+        F.col("customers") - discount * F.col("tables") + share * F.col("above"))
+        / (_CONCENTRATION + _sum(seated, "customers")))
+
+
+def predictive(counted: DataFrame, base: DataFrame, words: list[str], samples: int) -> DataFrame:
+    """Probability of each word after the words before it, averaged over seatings sampled
+    one after another.
+
+    ``counted`` has ``words`` (a word, the word before it, and so on) and ``customers``, how
+    often they follow each other in training texts.  ``base`` has ``word_0``, ``in_corpus``
+    and ``above``, the word's probability in the corpus.  Returns ``words``, ``in_corpus``
+    and ``probability``.
     """
-    rng = np.random.default_rng(seed)
-    levels: list[Restaurants] = []
-    # For each token, the number of its context and of its (context, word) pair.
-    context = np.zeros(len(tokens), np.int64)
-    parent = tokens
-    counts = []
-    for length in range(order):
+    longest = len(words) - 1
+    levels, discounts, tasks = [counted] * len(words), [0.0] * len(words), [1] * len(words)
+    for length in range(longest, -1, -1):
+        once, twice, n = levels[length].agg(
+            F.count(F.when(F.col("customers") == 1, 1)),
+            F.count(F.when(F.col("customers") == 2, 1)), F.count(F.lit(1))).first()
+        discounts[length] = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+        tasks[length] = 1 + n // _TASK_PAIRS
+        levels[length] = levels[length].withColumn(
+            "tables", F.ceil(F.pow("customers", F.lit(discounts[length]))).cast("long"))
         if length:
-            # The context one word longer: the shorter one and the word before it.
-            before = np.full(len(tokens), len(base), np.int64)
-            before[length:] = tokens[:-length]
-            for place in range(length):
-                before[np.minimum(starts + place, len(tokens) - 1)] = len(base)
-            context = np.unique(context * (len(base) + 1) + before, return_inverse=True)[1]
-        _, first, pair = np.unique(context * len(base) + tokens, return_index=True,
-                                   return_inverse=True)
-        n = np.bincount(pair[training], minlength=len(first))
-        repeats = np.bincount(n, minlength=3)
-        discount = min(0.95, max(0.1, repeats[1] / max(1, repeats[1] + 2 * repeats[2])))
-        levels.append(Restaurants(context[first], parent[first], discount, 1.0))
-        counts.append(n)
-        parent = pair
-    for level, restaurants in zip(range(order - 1, -1, -1), reversed(levels)):
-        restaurants.seat(counts[level])
-        if level:
-            counts[level - 1] = np.bincount(restaurants.parent, restaurants.tables,
-                                            len(levels[level - 1].context)).astype(np.int64)
-    total = np.zeros(len(levels[-1].context))
+            levels[length - 1] = staged(levels[length].groupBy(words[:length]).agg(
+                F.sum("tables").alias("customers")), "pairs")
+    levels[longest] = levels[longest].withColumn("total", F.lit(0.0))
     for sample in range(samples):
         above = base
-        for restaurants in levels:
-            expected = above[restaurants.parent]
-            restaurants.resample(expected, rng)
-            above = restaurants.probability(expected)
-        total += above
-        for level in range(order - 1, 0, -1):
-            if sample + 1 < samples:
-                # Tables opened or closed below change who sits above.
-                levels[level - 1].seat(np.bincount(
-                    levels[level].parent, levels[level].tables,
-                    len(levels[level - 1].context)).astype(np.int64), levels[level - 1].tables)
-    return (total / samples)[parent]
-
-
-def _score_shard(n_words: int, n_distinct: int, order: int, samples: int
-                 ) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
-    def score(key: tuple, rows: pa.Table, words: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        words = words.sort_by("word")
-        number = dict(zip(words.column("word").to_pylist(), count()))
-        in_corpus = words.column("in_corpus").to_numpy()
-        base = (in_corpus + 0.5) / (n_words + 0.5 * (n_distinct + 1))
-        parts = [np.fromiter(map(number.__getitem__, _split(text.as_py())), np.int64)
-                 for text in rows.column("text")]
-        lengths = np.array([len(p) for p in parts])
-        tokens, starts = np.concatenate(parts), np.cumsum(lengths) - lengths
-        held_out = rows.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-        found = predictive(tokens, starts, np.repeat(~held_out, lengths), base, order, samples,
-                           seed=key[0].as_py())
-        return pa.Table.from_arrays([
-            rows.column("doc_id"), pa.array(held_out), pa.array(lengths),
-            pa.array(np.add.reduceat((in_corpus > 0)[tokens].astype(np.int64), starts)),
-            pa.array(np.add.reduceat(np.log10(base)[tokens], starts)),
-            pa.array(np.add.reduceat(np.log10(found), starts))], schema=_SCORES)
-
-    return score
-
-
-def score_texts(docs: DataFrame, order: int = 3, samples: int = 2,
-                shard_chars: int = 1 << 23) -> DataFrame:
+        for length in range(len(words)):
+            pairs = levels[length].join(above, words[:max(1, length)])
+            seated = _resample(pairs, words[1:length + 1], discounts[length], tasks[length], sample)
+            if length == longest:
+                seated = seated.withColumn("total", F.col("total") + F.col("above"))
+            if length < longest or sample + 1 < samples:
+                seated = staged(seated, "seated")
+            above = seated.select(*words[:length + 1], "in_corpus", "above")
+            levels[length] = seated if sample + 1 == samples else seated.drop("in_corpus", "above")
+        for length in range(longest - 1, -1, -1) if sample + 1 < samples else ():
+            # Tables opened or closed below change who sits above; the others stay seated.
+            keys = words[:length + 1]
+            customers = levels[length + 1].groupBy(keys).agg(F.sum("tables").alias("customers"))
+            levels[length] = staged(
+                customers.join(levels[length].select(*keys, "tables"), keys).withColumn(
+                    "tables", F.least("customers", F.greatest(
+                        "tables", F.least("customers", F.lit(1))))), "pairs")
+    return levels[longest].select(*words, "in_corpus",
+                                  (F.col("total") / samples).alias("probability"))
+
+
+def score_texts(docs: DataFrame, order: int = 3, samples: int = 2) -> DataFrame:
     """Log10 probability of each whole text under a model of the training texts.
 
     ``docs`` needs ``doc_id``, ``text`` and ``held_out``; further columns are ignored.
@@ -234,29 +306,29 @@ def score_texts(docs: DataFrame, order: int = 3, samples: int = 2,
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in
     training texts), ``train_tokens``, ``base_score`` (by smoothed word frequencies
-    alone) and ``score``.  Word frequencies come from all training texts, contexts of up to
-    ``order - 1`` words from those in the text's shard of about ``shard_chars``
-    characters.  ``samples`` seatings are averaged; every customer is seated anew for each.
+    alone) and ``score``.  Word frequencies and contexts of up to ``order - 1`` words come
+    from all training texts.  ``samples`` seatings are averaged; every customer is seated
+    anew for each.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text",
-                       F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = 1 + chars // shard_chars
-    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards)))
-    everywhere = Window.partitionBy("word")
-    words = staged(
-        dealt.groupBy("shard").applyInArrow(_count_words, "shard long, word binary, n long")
-        .withColumn("in_corpus", F.sum("n").over(everywhere))
-        .withColumn("first", F.min("shard").over(everywhere) == F.col("shard")), "words")
-    n_words, n_distinct = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)),
-        F.count(F.when(F.col("first") & (F.col("in_corpus") > 0), 1))).first()
-    scored = (dealt.groupBy("shard").cogroup(words.select("shard", "word", "in_corpus")
-                                             .groupBy("shard"))
-              .applyInArrow(_score_shard(n_words, n_distinct, order, samples),
-                            SCORE_SCHEMA))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known",
-                         F.lit(n_words).cast("long").alias("train_tokens"), "base_score", "score")
+    words = [f"word_{i}" for i in range(order)]
+    tokens = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text",
+        F.coalesce("held_out", F.lit(False)).alias("held_out")).mapInArrow(
+            _number_tokens(words), "row long, doc_id long, held_out boolean, "
+            + ", ".join(f"{w} long" for w in words))
+    counted = staged(tokens.groupBy(words).agg(
+        F.sum(F.when(F.col("held_out"), 0).otherwise(1)).alias("customers")), "pairs")
+    corpus = staged(counted.groupBy("word_0").agg(F.sum("customers").alias("in_corpus")), "words")
+    n_words, n_distinct = corpus.agg(F.coalesce(F.sum("in_corpus"), F.lit(0)),
+                                     F.count(F.when(F.col("in_corpus") > 0, 1))).first()
+    frequency = (F.col("in_corpus") + 0.5) / (n_words + 0.5 * (n_distinct + 1))
+    found = predictive(counted, corpus.withColumn("above", frequency), words, samples)
+    return tokens.join(found, words).groupBy("row", "doc_id", "held_out").agg(
+        F.count(F.lit(1)).alias("n_tokens"),
+        F.count(F.when(F.col("in_corpus") > 0, 1)).alias("n_known"),
+        F.lit(n_words).cast("long").alias("train_tokens"),
+        F.sum(F.log10(frequency)).alias("base_score"),
+        F.sum(F.log10("probability")).alias("score")).drop("row")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,7 +156,7 @@ def test_matrices_hold_every_token_and_restart_positions(docs):
 
 def test_language_model_counts_exactly_and_beats_word_frequencies(docs):
     marked = docs.withColumn("held_out", F.col("doc_id") % 5 == 1)
-    rows = lm_scoring.score_texts(marked, shard_chars=20_000).collect()
+    rows = lm_scoring.score_texts(marked).collect()
     split = lambda text: [*(text or "").encode().lower().split(), b""]
     train = Counter(w for (i, text), n in texts_of(docs).items() if i is None or i % 5 != 1
                     for w in split(text) for _ in range(n))
@@ -172,11 +172,21 @@ def test_language_model_counts_exactly_and_beats_word_frequencies(docs):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_contexts_are_learned_from_the_whole_corpus(spark):
+    passage = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "rstuvwxyz")
+    rows = [(i, passage, i > 2) for i in range(11)]
+    large = spark.range(100, 104).select("id", F.expr("repeat('x', 16000000)"), F.lit(False))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").union(large)
+    found = [r for r in lm_scoring.score_texts(docs).collect() if r.held_out]
+    assert len(found) == 8 and np.ptp([r.score for r in found]) < 1e-6
+    assert all(r.score > r.base_score / 2 for r in found)
+
+
 def test_seating_stays_consistent():
     rng = np.random.default_rng(5)
     context = np.sort(rng.integers(0, 9, 200))
     customers = rng.integers(0, 30, 200)
-    r = lm_scoring.Restaurants(context, np.arange(200), 0.5, 1.0)
+    r = lm_scoring.Restaurants(context, 0.5, 1.0)
     r.seat(customers)
     above = np.full(200, 1 / 200)
     for _ in range(20):
@@ -198,7 +208,7 @@ def test_all_customers_of_a_pair_are_seated_anew(customers, weight):
         ways /= ways.sum()
     mean = ways @ np.arange(customers + 1)
     spread = np.sqrt(ways @ (np.arange(customers + 1) - mean) ** 2)
-    r = lm_scoring.Restaurants(np.zeros(4000, int), np.arange(4000), discount, 1.0)
+    r = lm_scoring.Restaurants(np.zeros(4000, int), discount, 1.0)
     r.seat(np.full(4000, customers))
     above = np.full(4000, weight / r.open_share()[0])
     r.resample(above, np.random.default_rng(3))
