@@ -316,6 +316,16 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert sums[1] == [a + b for a, b in zip(sums[3], sums[4])]
 
 
+def test_edit_of_a_text_without_punctuation_leaves_most_passages(spark):
+    words = [f"word{i}" for i in range(400)]
+    edited = words[:300] + [f"new{i}" for i in range(100)]
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "k int, text string")
+    sums = fingerprints.text_fingerprints(rows, ["k"], "text")
+    pair = sums.where("k = 1").select(F.col("sums").alias("a")).crossJoin(
+        sums.where("k = 2").select(F.col("sums").alias("b")))
+    assert pair.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] > 0.5
+
+
 def test_edited_texts_and_likeness(docs):
     rows = fingerprints.compare_with_edits(docs).collect()
     ordered = sorted(((i is not None, i or 0, t or "") for (i, t), n in texts_of(docs).items()
