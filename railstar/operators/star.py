@@ -187,16 +187,18 @@ def extend_dim_date(cal: DataFrame, as_of: dt.date | str | Column | None = None,
 
 # ---------------------------------------------------------------- fact
 
+# Values of a fact row besides its actual time and delay, in the order in which rows that
+# tie on those two are compared.
 FACT_VALUE_COLUMNS = [
-    "cancelled", "event_type", "train_stopping", "commercial_stop", "scheduled_time",
-    "departure_date", "station_short_code", "operator_short_code",
-    *schemas.TRAIN_KEY, "actual_hour",
+    "departure_date", "cancelled", "train_stopping", "operator_short_code", "train_category",
+    "train_type", "commuter_line_id", "commercial_stop", "event_type", "scheduled_time",
+    "station_short_code", "train_number", "actual_hour",
 ]
 
 
 def one_row_per_event(silver: DataFrame, arrival_col: str | None = None) -> DataFrame:
     """One typed row per ``event_nk``: the greatest actual time (NULL lowest),
-    then the greatest delay; rows still tied agree on every fact column.
+    then the greatest delay, then the greatest of ``FACT_VALUE_COLUMNS``.
     With ``arrival_col`` the earliest file holding the key comes first.
 
     An aggregate on the key with map-side partial aggregation, so

@@ -39,19 +39,17 @@ def reject_conflicts(source: DataFrame, keys: list[str], batch_cols: list[str] =
             f"batch holds different rows for the same key, e.g. {[r.asDict() for r in bad]}")
 
 
-def latest_per_key(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the row that is greatest under ``order``.
+def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the greatest by the columns ``order``, then by the others.
 
     Equivalent to applying batches in that order as upserts, since the last
     applied row of a key is the one that remains.  An aggregate of
-    ``max(struct(order..., row...))``: partial aggregation keeps only one
-    candidate per key per task before the shuffle.
+    ``max(struct(...))``: partial aggregation keeps only one candidate per
+    key per task before the shuffle.
     """
-    value_cols = [c for c in rows.columns if c not in keys]
-    ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                      F.struct(*[F.col(c) for c in value_cols]).alias("_row"))
-    return (rows.groupBy(*keys).agg(F.max(ranked).alias("_best"))
-            .select(*keys, "_best._row.*").select(*rows.columns))
+    others = [c for c in rows.columns if c not in keys and c not in order]
+    return (rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_best"))
+            .select(*keys, "_best.*").select(*rows.columns))
 
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
@@ -84,6 +82,29 @@ def merge_upsert(store: Store, name: str, source: DataFrame, keys: list[str],
     store.rewrite(name, merged, partition_by)
 
 
+def replace_keys(store: Store, name: str, gone: DataFrame, rows: DataFrame, keys: list[str],
+                 partition_by: str) -> None:
+    """Take every row with a key of ``gone`` out of a stored table and put ``rows`` in.
+
+    ``gone`` holds ``keys`` and ``partition_by``, the column that the table is partitioned
+    by; ``rows`` may only bring keys of ``gone``.  Partitions that ``gone`` doesn't name are
+    neither read nor written, and one that loses its last row is left empty.
+    """
+    if not store.exists(name):
+        store.replace_partitions(name, rows, [partition_by])
+        return
+    columns = store.read(name).columns
+    touched = store.read_partitions(name, gone.select(partition_by))
+    kept = touched.join(gone, null_safe_condition(touched, gone, keys), "left_anti")
+    merged = store.stage(kept.unionByName(rows.select(*columns)), name)
+    # One row per partition, so both lists are short.
+    before, after = ({r[0] for r in df.select(partition_by).distinct().collect()}
+                     for df in (touched, merged))
+    store.replace_partitions(name, merged, [partition_by])
+    for value in before - after:
+        store.empty_partition(name, partition_by, value)
+
+
 def update_where(store: Store, name: str, condition: Column, values: dict[str, Column]) -> None:
     """Set columns to ``values`` on rows meeting ``condition``; other rows and
     columns stay.  Running it twice gives the same table."""

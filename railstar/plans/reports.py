@@ -23,10 +23,12 @@ from railstar.functions import (
     utc_date,
 )
 from railstar.operators.enrich import to_silver
+from railstar.operators.keys import null_safe_condition
 from railstar.operators.network import bfs_hops, connected_components, event_order, station_edges
 from railstar.operators.star import FACT_VALUE_COLUMNS, fact_with_natural_values, station_names
-from railstar.operators.upsert import DuplicateSourceKeyError, latest_per_key, merge_upsert
+from railstar.operators.upsert import latest_per_key, merge_upsert
 from railstar.plans import sql_parts as q
+from railstar.plans.raw_layer import load_id_of
 from railstar.plans.star import (
     TYPED_ALL_SQL,
     DIMENSIONS_SQL,
@@ -47,20 +49,25 @@ RUN_KEY = ["departureDate", "trainNumber"]
 FILE_ORDER = ["file_modified_at", "source_file"]
 
 
+# Which of a file's rows for one event key counts: the greatest by these columns, then by the
+# others in feed order.
+VERSION_ORDER = ["actualTime", "differenceInMinutes"]
+
+
 def current_events(landed: DataFrame) -> DataFrame:
     """One row per event key: the row of the last landed file holding it
     (files ordered by modification time, then path)."""
-    return latest_per_key(landed, EVENT_KEY, [F.col(c) for c in FILE_ORDER])
+    return latest_per_key(landed, EVENT_KEY, FILE_ORDER + VERSION_ORDER)
 
 
 CURRENT_EVENTS_SQL = """
 current AS (SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY departureDate, trainNumber, stationShortCode, "type",
                                scheduledTime ORDER BY file_modified_at DESC, source_file DESC,
+                               actualTime DESC NULLS LAST, differenceInMinutes DESC NULLS LAST,
                                trainCategory DESC NULLS LAST, trainType DESC NULLS LAST,
                                commuterLineID DESC NULLS LAST, trainStopping DESC NULLS LAST,
-                               commercialStop DESC NULLS LAST, actualTime DESC NULLS LAST,
-                               differenceInMinutes DESC NULLS LAST, operatorUICCode DESC NULLS LAST,
+                               commercialStop DESC NULLS LAST, operatorUICCode DESC NULLS LAST,
                                operatorShortCode DESC NULLS LAST, cancelled DESC NULLS LAST) AS rn
   FROM timetable_events) WHERE rn = 1)"""
 
@@ -77,8 +84,9 @@ FROM current"""
 def upsert_landed_files(store: Store, name: str, landed: DataFrame) -> None:
     """Apply a set of landed files to a stored event table as upserts.
 
-    Within a file exact repeats count once and two different rows for one
-    key reject the whole set.  Across files the last one (by modification
+    Within a file exact repeats count once.  Of different rows for one key the greatest
+    (see ``VERSION_ORDER``) is applied, and the others go to the table ``<name>_conflicts``,
+    in the partition of their file.  Across files the last one (by modification
     time, then path) wins, which is what applying them one by one gives;
     the winners then replace their keys in the table, month by month.
 
@@ -86,22 +94,25 @@ def upsert_landed_files(store: Store, name: str, landed: DataFrame) -> None:
     differ exactly when the file conflicts on that key; a second aggregate
     per key keeps the last file's row and whether any file conflicted.
     Both combine map-side, so neither repeats nor a hot file gather in one
-    task.  The winners are staged once and checked before the table changes.
+    task.  Rejected rows are looked up for the keys in conflict only.
     """
-    value_cols = [c for c in landed.columns if c not in EVENT_KEY]
-    row = F.struct(*[F.col(c) for c in value_cols])
-    per_file = landed.groupBy(*EVENT_KEY, "source_file", "file_modified_at").agg(
+    row = F.struct(*VERSION_ORDER, *[c for c in landed.columns
+                                     if c not in EVENT_KEY + FILE_ORDER + VERSION_ORDER])
+    per_file = landed.groupBy(*EVENT_KEY, *FILE_ORDER).agg(
         F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    ranked = F.struct(F.col("file_modified_at").alias("_t"), F.col("source_file").alias("_f"),
-                      F.col("_hi").alias("_row"))
     winners = per_file.groupBy(*EVENT_KEY).agg(
-        F.max(ranked).alias("_best"),
+        F.max(F.struct(*FILE_ORDER, "_hi")).alias("_best"),
         F.max(~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"))
-    staged = store.stage(winners.select(*EVENT_KEY, "_best._row.*", "_conflict"), "upsert")
-    bad = staged.where("_conflict").select(*EVENT_KEY).limit(5).collect()
-    if bad:
-        raise DuplicateSourceKeyError(
-            f"a landed file holds different rows for the same key, e.g. {[r.asDict() for r in bad]}")
+    staged = store.stage(winners.select(
+        *EVENT_KEY, *[f"_best.{c}" for c in FILE_ORDER], "_best._hi.*", "_conflict"), "upsert")
+    in_conflict = staged.where("_conflict").select(*EVENT_KEY)
+    if not in_conflict.isEmpty():
+        versions = landed.join(in_conflict, null_safe_condition(landed, in_conflict, EVENT_KEY),
+                               "left_semi").distinct()
+        greatest = F.max(row).over(Window.partitionBy(*EVENT_KEY, *FILE_ORDER))
+        rejected = versions.withColumn("_rejected", row < greatest).where("_rejected")
+        store.replace_partitions(f"{name}_conflicts", rejected.drop("_rejected").withColumn(
+            "load_id", load_id_of()), ["load_id"])
     rows = staged.select(*landed.columns).withColumn(
         "departure_month", F.trunc(parse_date("departureDate"), "month"))
     merge_upsert(store, name, rows, EVENT_KEY, ["departure_month"], check=False)

@@ -326,13 +326,10 @@ calendar AS (SELECT d::DATE AS date,
 FACT_ROWS_SQL = """
 best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_nk
              ORDER BY actual_time DESC NULLS LAST, difference_in_minutes DESC NULLS LAST,
-                      cancelled DESC NULLS LAST, event_type DESC NULLS LAST,
-                      train_stopping DESC NULLS LAST, commercial_stop DESC NULLS LAST,
-                      scheduled_time DESC NULLS LAST, departure_date DESC NULLS LAST,
-                      station_short_code DESC NULLS LAST, operator_short_code DESC NULLS LAST,
-                      train_number DESC NULLS LAST, train_category DESC NULLS LAST,
-                      train_type DESC NULLS LAST, commuter_line_id DESC NULLS LAST,
-                      actual_hour DESC NULLS LAST) AS rn
+                      departure_date DESC NULLS LAST, cancelled DESC NULLS LAST,
+                      train_stopping DESC NULLS LAST, operator_short_code DESC NULLS LAST,
+                      train_category DESC NULLS LAST, train_type DESC NULLS LAST,
+                      commuter_line_id DESC NULLS LAST) AS rn
              FROM typed) WHERE rn = 1),
 fact AS (
 SELECT b.event_nk, b.cancelled, b.event_type, b.train_stopping, b.commercial_stop,

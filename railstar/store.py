@@ -98,6 +98,13 @@ class Store:
         (_writer(df, partition_by).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
 
+    def empty_partition(self, name: str, column: str, value: object) -> None:
+        """Leave one partition of a table without rows; the others stay."""
+        rows = self.read(name).drop(column).limit(0)
+        (self.spark.createDataFrame([], rows.schema).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")
+         .parquet(f"{self.path(name)}/{column}={value}"))
+
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` to a fresh staging folder and read it back, which cuts
         its lineage to the table it was computed from."""
