@@ -323,13 +323,15 @@ calendar AS (SELECT d::DATE AS date,
              FROM range((SELECT min(departure_date) FROM typed),
                         (SELECT max(departure_date) FROM typed) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))"""
 
-FACT_ROWS_SQL = """
-best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_nk
-             ORDER BY actual_time DESC NULLS LAST, difference_in_minutes DESC NULLS LAST,
+FACT_ORDER_SQL = """actual_time DESC NULLS LAST, difference_in_minutes DESC NULLS LAST,
                       departure_date DESC NULLS LAST, cancelled DESC NULLS LAST,
                       train_stopping DESC NULLS LAST, operator_short_code DESC NULLS LAST,
                       train_category DESC NULLS LAST, train_type DESC NULLS LAST,
-                      commuter_line_id DESC NULLS LAST) AS rn
+                      commuter_line_id DESC NULLS LAST"""
+
+FACT_ROWS_SQL = f"""
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_nk
+             ORDER BY {FACT_ORDER_SQL}) AS rn
              FROM typed) WHERE rn = 1),
 fact AS (
 SELECT b.event_nk, b.cancelled, b.event_type, b.train_stopping, b.commercial_stop,
