@@ -16,10 +16,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.llm.corpus import documents, in_fold, read_corpus_table, staged
+from railstar.llm.corpus import beside_other_columns, documents, in_fold, read_corpus_table, staged
 
 # Runs of letters, of digits and of other signs are words of their own.
 _WORDS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
@@ -29,11 +30,13 @@ DIMENSIONS = 48
 # Non-zero entries of a random vector, and parts in which tasks hand over the table.
 _ENTRIES = 4
 _PARTS = 64
+_TASKS_PER_MERGE = 256
+_TABLE_SCHEMA = "task long, part long, n binary, vectors binary"
 
 
-def _shape(word: str) -> str:
-    """Words in capitals are kept apart from the rest; a longer word counts by its ending."""
-    return ("^" if len(word) > 1 and word.isupper() else "") + word.lower()[-4:]
+def _form(word: str) -> str:
+    """The word in small letters; words in capitals are kept apart from the rest."""
+    return ("^" if len(word) > 1 and word.isupper() else "") + word.lower()
 
 
 class WordSlots(dict):
@@ -46,7 +49,7 @@ class WordSlots(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= self.capacity:
             self.clear()
-        slot = self[word] = zlib.crc32(_shape(word).encode()) % WORD_SLOTS
+        slot = self[word] = zlib.crc32(_form(word).encode()) % WORD_SLOTS
         return slot
 
     def of(self, text: str | None) -> np.ndarray:
@@ -78,10 +81,12 @@ def _sum_contexts(reach: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 for distance in range(1, reach + 1):
                     add(words[distance:], words[:-distance])
                     add(words[:-distance], words[distance:])
+        task = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(_PARTS)), pa.array([n.tobytes() for n in np.split(seen, _PARTS)]),
+            [pa.array([task] * _PARTS), pa.array(range(_PARTS)),
+             pa.array([n.tobytes() for n in np.split(seen, _PARTS)]),
              pa.array([part.tobytes() for part in np.split(table, _PARTS)])],
-            names=["part", "n", "vectors"])
+            names=["task", "part", "n", "vectors"])
 
     return sums
 
@@ -93,18 +98,23 @@ def _add_tables(key: tuple, rows: pa.Table) -> pa.Table:
             values = values + np.frombuffer(part.as_py(), np.int64)
         return values.tobytes()
 
-    return pa.table({"part": [key[0].as_py()], "n": [total("n")], "vectors": [total("vectors")]})
+    return pa.table({"task": [key[0].as_py()], "part": [key[1].as_py()], "n": [total("n")],
+                     "vectors": [total("vectors")]})
 
 
 def word_vectors(docs: DataFrame, reach: int = 2) -> np.ndarray:
     """Context vectors of all word slots, from every text of ``docs``.
 
     The table has a fixed size (``WORD_SLOTS`` times ``DIMENSIONS``), however large
-    the corpus.  Vectors have length one and no common direction.
+    the corpus.  The tasks' tables are added up in rounds, a few hundred at a time.  Vectors have length one and no common direction.
     """
-    schema = "part long, n binary, vectors binary"
-    parts = sorted(docs.select("text").mapInArrow(_sum_contexts(reach), schema)
-                   .groupBy("part").applyInArrow(_add_tables, schema).collect())
+    tables = staged(docs.select("text").mapInArrow(_sum_contexts(reach), _TABLE_SCHEMA), "tables")
+    last_task = tables.agg(F.max("task")).first()[0] or 0
+    while last_task > 0:
+        group = F.floor(F.col("task") / _TASKS_PER_MERGE).alias("group")
+        tables = staged(tables.groupBy(group, "part").applyInArrow(_add_tables, _TABLE_SCHEMA), "tables")
+        last_task //= _TASKS_PER_MERGE
+    parts = sorted(tables.select("part", "n", "vectors").collect())
     if not parts:
         return np.zeros((WORD_SLOTS, DIMENSIONS))
     seen = np.frombuffer(b"".join(n for _, n, _ in parts), np.int64)
@@ -200,8 +210,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_00
     on at most ``most_labelled`` of them, chosen by hash, and calibrated on every fifth;
     word vectors come from all texts.  Null and empty texts and texts of unknown words
     are scored like a document with a zero vector.  Without labels every score is 0.5.
-    A ``score`` column of ``docs`` is replaced; repeated rows stay.
+    A ``score`` column of ``docs`` is replaced; its other columns and repeated rows stay.
     """
+    return beside_other_columns(docs, ["doc_id", "text"],
+                                lambda rows: _scored(rows, labels, most_labelled), ("score",))
+
+
+def _scored(docs: DataFrame, labels: DataFrame, most_labelled: int) -> DataFrame:
     spark = docs.sparkSession
     model = QualityModel(word_vectors(docs))
     shared = spark.sparkContext.broadcast(model)
@@ -217,7 +232,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_00
             .select("of", "quality", pooled("text").alias("vector"))
             .groupBy("of").agg(F.first("quality"), F.first("vector")).orderBy("of").collect())
     if not rows:
-        return docs.drop("score").withColumn("score", F.lit(0.5))
+        return docs.withColumn("score", F.lit(0.5))
     inputs = np.array([r[2] for r in rows], np.float64)
     quality = np.array([r[1] for r in rows])
     check = np.arange(len(rows)) % 5 == 4
@@ -230,7 +245,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_00
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(fitted.value.score(texts))
 
-    return docs.drop("score").withColumn("score", score("text"))
+    return docs.withColumn("score", score("text"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
