@@ -58,7 +58,7 @@ class DigestIndex:
          .saveAsTable(self.table))
 
 
-def mark_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def mark_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """Add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` to ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text`` and must come from stored files, as rows are told apart by their place there;
@@ -67,19 +67,22 @@ def mark_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     Of rows that share that id too, the first one read stays.  A null id comes after all
     others.  ``group_size`` counts the batch's rows with the text.  Null and empty
     texts are equal.  An empty table gives no rows and leaves the index as it is.
+
+    Name the ``batch`` to make a stopped job safe to repeat: the same name with the same stored
+    files keeps the same rows, although the index has their texts already.
     """
-    return beside_other_columns(docs, ["doc_id", "text"], lambda rows: _mark(rows, index),
+    name = batch or uuid.uuid4().hex
+    return beside_other_columns(docs, ["doc_id", "text"], lambda rows: _mark(rows, index, name),
                                 ("keep_id", "group_size", "kept", "text_sha256"))
 
 
-def _mark(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def _mark(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     docs = (docs.withColumn("row", stored_row())
             .withColumn("text_sha256", text_digest(F.col("text"))))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"),
                            F.col("doc_id").cast("long").alias("id"), F.col("row")))
     texts = staged(docs.groupBy("text_sha256").agg(first.alias("first"),
                                                    F.count(F.lit(1)).alias("group_size")), "texts")
-    batch = uuid.uuid4().hex
     new = texts.join(index.entries().hint("merge"), "text_sha256", "left_anti")
     index.append(new.select("text_sha256", F.col("first.id").alias("keep_id"),
                             F.col("first.row").alias("keep_row"), F.lit(batch).alias("batch")))
