@@ -176,9 +176,9 @@ def _number_tokens(words: list[str]) -> Callable[[Iterator[pa.RecordBatch]],
     return number
 
 
-def _in_order(batches: Iterator[pa.RecordBatch], keys: list[str]
+def _in_order(batches: Iterator[pa.RecordBatch], keys: list[str], sample: int
               ) -> tuple[pa.Table | None, np.ndarray, np.random.Generator]:
-    """All rows of a task by ``keys``, the keys, and random numbers that depend on them only."""
+    """All rows of a task by ``keys``, the keys, and random numbers for the task and sample."""
     found = [b for b in batches if b.num_rows]
     if not found:
         return None, np.empty((0, 0)), np.random.default_rng(0)
@@ -186,7 +186,8 @@ def _in_order(batches: Iterator[pa.RecordBatch], keys: list[str]
     order = np.lexsort([rows.column(k).to_numpy() for k in reversed(keys)])
     rows = rows.take(pa.array(order))
     values = np.array([rows.column(k).to_numpy() for k in keys])
-    return rows, values, np.random.default_rng(values[:, 0].view(np.uint64))
+    return rows, values, np.random.default_rng(
+        [sample, len(keys), *values[:, 0].view(np.uint64)])
 
 
 def _with(rows: pa.Table, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -195,11 +196,11 @@ def _with(rows: pa.Table, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
     yield from rows.to_batches(max_chunksize=_BATCH_TOKENS)
 
 
-def _seat_contexts(context: list[str], discount: float
+def _seat_contexts(context: list[str], discount: float, sample: int
                    ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Seat whole restaurants anew; ``above`` becomes the probability of each pair."""
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, keys, rng = _in_order(batches, [*context, "word_0"])
+        rows, keys, rng = _in_order(batches, [*context, "word_0"], sample)
         if rows is None:
             return
         new = (np.diff(keys[:-1], axis=1, prepend=keys[:-1, :1]) != 0).any(axis=0)
@@ -212,11 +213,11 @@ def _seat_contexts(context: list[str], discount: float
     return seat
 
 
-def _seat_words(opening: float, discount: float
+def _seat_words(opening: float, discount: float, sample: int
                 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Seat a part of one restaurant anew, whose weight of new tables is ``opening``."""
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, _, rng = _in_order(batches, ["word_0"])
+        rows, _, rng = _in_order(batches, ["word_0"], sample)
         if rows is not None:
             yield from _with(rows, tables=draw_tables(
                 rows.column("customers").to_numpy(), opening * rows.column("above").to_numpy(),
@@ -231,18 +232,18 @@ def _sum(pairs: DataFrame, column: str) -> int:
 
 def _resample(pairs: DataFrame, context: list[str], discount: float, tasks: int,
               seed: int) -> DataFrame:
-    """Seat all customers of one length of context anew.
+    """Seat all customers of one length of context anew, with the parents' probabilities held fixed.
 
     ``above`` has the probability of each pair's parent, and that of the pair afterwards.
     """
     if context:
         return pairs.repartition(tasks, *context).mapInArrow(
-            _seat_contexts(context, discount), pairs.schema)
+            _seat_contexts(context, discount, seed), pairs.schema)
     pairs = staged(pairs, "words")
     share = _CONCENTRATION + discount * _sum(pairs, "tables")
     opening = discount * np.random.default_rng(seed).gamma(share / discount)
     seated = staged(pairs.repartition(tasks, "word_0").mapInArrow(
-        _seat_words(float(opening), discount), pairs.schema), "words")
+        _seat_words(float(opening), discount, seed), pairs.schema), "words")
     share = _CONCENTRATION + discount * _sum(seated, "tables")
     return seated.withColumn("above", (
         F.col("customers") - discount * F.col("tables") + share * F.col("above"))
