@@ -11,10 +11,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railstar.llm.corpus import documents, in_fold
+from railstar.llm.corpus import beside_other_columns, documents, in_fold
 
 UNKNOWN = "und"
 # An n-gram is one number with 21 bits for each code point, so at most three fit.
@@ -142,9 +142,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, size: int = 300) ->
             yield pd.DataFrame([matcher.value.predict(t) for t in part],
                                columns=["lang_pred", "score"])
 
-    found: Column = predict("text")
-    return (docs.drop("lang_pred", "score").withColumn("_found", found)
-            .select("*", "_found.lang_pred", "_found.score").drop("_found"))
+    return beside_other_columns(
+        docs, ["text"], lambda rows: rows.withColumn("found", predict("text")).select(
+            "*", "found.lang_pred", "found.score"), ("lang_pred", "score"))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

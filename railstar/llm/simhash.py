@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railstar.llm.corpus import beside_other_columns, documents, staged, stored_row
+from railstar.llm.corpus import beside_other_columns, documents, short_batches, staged, stored_row
 from railstar.operators.network import connected_components
 
 HASH_SEED = 42
@@ -172,7 +172,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
         found = np.fromiter((simhash(t, shingle) for t in texts), np.uint64, len(texts))
         return pd.Series(found.view(np.int64))
 
-    marked = staged(docs.select(key, fingerprints("text").alias("fingerprint")), "fingerprints")
+    with short_batches(docs.sparkSession):
+        marked = staged(docs.select(key, fingerprints("text").alias("fingerprint")), "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.min(key).alias("first"))
     links = staged(near_links(prints, max_bits), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("v")).distinct()
