@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from railstar import schemas
 from railstar.functions import monday_on_or_before, parse_date, utc_date
 from railstar.operators.enrich import to_silver
-from railstar.operators.incremental import watermark_value
 from railstar.operators.star import described_fact, run_clock
 from railstar.plans.raw_layer import RAW_SCHEMA, landed_files, load_bronze
 from railstar.plans.star import (
@@ -36,6 +35,8 @@ from railstar.store import Store
 # The typed table here also says which file a row came in.
 _TYPED_SCHEMA = T.StructType(schemas.SILVER_SCHEMA.fields + [
     T.StructField("source_file", T.StringType()), T.StructField("load_id", T.StringType())])
+_FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
+                              T.StructField("week", T.DateType())])
 _LOG_SCHEMA = T.StructType(schemas.SILVER_LOG_SCHEMA.fields + [
     T.StructField("load_id", T.StringType())])
 
@@ -53,29 +54,34 @@ def _log_batches(store: Store, typed: DataFrame, clock=None) -> None:
 
 
 def catch_up(store: Store, landed: DataFrame, lookup: DataFrame, clock=None) -> DataFrame:
-    """Do the weekly run of every ISO week (UTC) in which files landed and none ran yet.
+    """Do the weekly run of every ISO week (UTC) in which files landed that no run typed yet.
 
     A run appends its files to the raw table, types the raw rows dated after the newest
-    date typed so far (with the run's own mean delay), and adds the event keys that the
-    fact lacks.  Rows dated earlier stay in the raw table only; ``recover_dropped`` brings
-    them in.  The log row of a run is written last, so a stopped call is safe to repeat.
+    date of the weeks before (with the run's own mean delay), and adds the event keys that the
+    fact lacks.  A week that gets another file after its run is run again with all its files.
+    Rows dated earlier stay in the raw table only; ``recover_dropped`` brings
+    them in.  Typed files are recorded last, so a stopped call is safe to repeat.
     """
     load_bronze(store, landed, clock)
-    done = store.read_or_empty("silver_log", _LOG_SCHEMA)
-    logged = watermark_value(done)
-    files = landed_files(landed).select(
+    typed_files = store.read_or_empty("typed_files", _FILES_SCHEMA)
+    fresh = store.stage(landed_files(landed).select(
         F.col("file_path").alias("source_file"),
-        monday_on_or_before(utc_date("modified_at")).alias("week"))
-    files = store.stage(files.join(done.select("load_id"), _run_id("week") == F.col("load_id"),
-                                   "left_anti"), "weeks")
+        monday_on_or_before(utc_date("modified_at")).alias("week")).join(
+            typed_files.select("source_file"), "source_file", "left_anti"), "new-files")
+    files = store.stage(typed_files.unionByName(fresh).join(
+        fresh.select("week").distinct(), "week", "left_semi"), "weeks")
     raw = store.read_or_empty("raw", RAW_SCHEMA).drop("load_id").join(files, "source_file")
     day = parse_date("departureDate")
-    # One row per week, so the window over all of them is small.
-    before = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    weeks = store.stage(
-        raw.groupBy("week").agg(F.min(day).alias("oldest"), F.max(day).alias("newest"))
-        .withColumn("watermark", F.greatest(F.max("newest").over(before),
-                                            F.lit(logged).cast("date"))), "watermarks")
+    due = raw.groupBy("week").agg(F.min(day).alias("oldest"), F.max(day).alias("newest")).withColumn(
+        "load_id", _run_id("week"))
+    # Recovered rows are dated before the watermark of their time and never move it.
+    done = store.read_or_empty("silver_log", _LOG_SCHEMA).where("load_id NOT LIKE 'recovered-%'").join(
+        due.select("load_id"), "load_id", "left_anti").select(
+            "load_id", F.col("latest_data_date").alias("newest"))
+    # One row per run, so the window over all of them is small.
+    before = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = store.stage(due.unionByName(done, allowMissingColumns=True).withColumn(
+        "watermark", F.max("newest").over(before)).where("week IS NOT NULL"), "watermarks")
     start, last_week = weeks.agg(F.min("oldest"), F.date_add(F.max("week"), 6)).first()
     if start is None:
         return read_fact(store)
@@ -91,6 +97,7 @@ def catch_up(store: Store, landed: DataFrame, lookup: DataFrame, clock=None) ->
     increment_star(store, typed, lookup, clock, arrival_col="_run")
     set_flag(store, FIRST_RUN_FLAG, 0)
     _log_batches(store, typed, clock)
+    store.append("typed_files", fresh)
     return read_fact(store)
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
+from test_edge_cases import feed, feed_row
 from railstar import schemas
 from railstar.operators.quality import EmptyBatchError
 from railstar.operators.star import described_fact
@@ -82,3 +83,17 @@ def test_connections_agree_with_all_pairs(spark):
     assert {(r.station_short_code, k): r[k] for r in found for k in ("kept", "missed", "unknown")
             } == dict(expected)
     assert all(r.connections == r.kept + r.missed + r.unknown for r in found)
+
+
+def test_a_second_file_in_a_week_is_typed_too(spark):
+    # Made-up files of one week: one lands on Tuesday, one on Thursday, with a run after each.
+    st = Store(spark, new_work_dir(spark, "two-files"))
+    lookup = spark.createDataFrame([("Alpha", "AAA")], schemas.STATION_LOOKUP_SCHEMA)
+    rows = [feed_row(source_file=f"f{file}", file_modified_at=dt.datetime(2025, 3, 11 + 2 * file),
+                     departureDate=f"2025-03-0{day}", trainNumber=10 * file + day,
+                     scheduledTime=f"2025-03-0{day}T10:00:00.000Z")
+            for file in (0, 1) for day in range(3, 10)]
+    for upto in (1, 2, 2):
+        landed = feed(spark, rows[:7 * upto], schemas.LANDED_SCHEMA)
+        assert catch_up(st, landed, lookup).count() == 7 * upto
+        assert st.read("silver").count() == 7 * upto
