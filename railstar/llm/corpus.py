@@ -41,9 +41,12 @@ def stored_row() -> Column:
 
     The place is the same in every scan.  ``monotonically_increasing_id`` is not: it counts
     within tasks, and a cluster that lost an executor may split the next scan differently.
+    The fields are nullable, as they are once stored, so that a join of fresh and stored keys
+    compares them without a cast and can use the partitioning that one side already has.
     """
     return F.struct(F.xxhash64("_metadata.file_path").alias("file"),
-                    F.col("_metadata.row_index").alias("place"))
+                    F.col("_metadata.row_index").alias("place")).cast(
+                        "struct<file:bigint,place:bigint>")
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Document fingerprints that add up: a homomorphic hash of a text's passages.
 
-Each passage (a sentence of a paragraph, or a part of a long one) hashes to a wide vector of single bits, and a
+Each passage (a sentence of a paragraph, or a part of one) hashes to a wide vector of single bits, and a
 document's fingerprint is the sum of its passages' vectors, each entry modulo a power of
 two.  The order of passages does not matter, and a passage is added to or taken out of a
 fingerprint by adding or subtracting its vector.  An entry is expected to be half the
@@ -23,24 +23,20 @@ ENTRIES = 128
 _MODULUS_BITS = 16
 # A passage ends behind a line break, or behind the white space after . ! or ?
 _BREAKS = r"\n+|(?<=[.!?])\s+"
-# One of longer than so many characters also ends before every word whose hash is a
-# multiple of ``_WORDS_APART``, wherever the word stands.
-_LONG = 100
+# It also ends before every word whose hash is a multiple of this, wherever the word stands.
 _WORDS_APART = 8
 
 
 def passages(text: Column) -> Column:
-    """The text's passages with their order forgotten; an empty text is one empty passage."""
-    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), _BREAKS), _parts))
+    """The text's passages with their order forgotten; an empty text is one empty passage.
 
-
-def _parts(passage: Column) -> Column:
-    """A long passage cut at words that depend on nothing else, so an edit changes few parts."""
-    words = F.transform(F.split(passage, " "), lambda word: F.concat(
+    Where a passage ends depends on the words beside that place alone, so an edit changes few
+    passages, also in a text without punctuation.
+    """
+    text = F.coalesce(text, F.lit(""))
+    words = F.transform(F.split(text, " "), lambda word: F.concat(
         F.when(F.xxhash64(word) % _WORDS_APART == 0, "\n").otherwise(" "), word))
-    return F.when(F.length(passage) > _LONG, F.split(
-        F.array_join(words, "").substr(F.lit(2), F.length(passage)), "\n")).otherwise(
-            F.array(passage))
+    return F.split(F.array_join(words, "").substr(F.lit(2), F.length(text)), _BREAKS)
 
 
 def _pair_bits(passage: Column) -> list[Column]:
@@ -56,12 +52,13 @@ def fingerprint_sums(passage: Column) -> Column:
 
 
 def as_text(sums: Column) -> Column:
-    """A fingerprint as hexadecimal digits: four for each entry."""
+    """A fingerprint as hexadecimal digits: 16 for the number of passages, four for each entry."""
     low = (1 << _MODULUS_BITS) - 1
     entries = F.transform(F.slice(sums, 2, ENTRIES // 2), lambda x: F.lpad(F.hex(
         F.shiftleft(F.shiftright(x, _ENTRY_BITS).bitwiseAND(F.lit(low)), _MODULUS_BITS)
         .bitwiseOR(x.bitwiseAND(F.lit(low)))), 8, "0"))
-    return F.lower(F.array_join(entries, ""))
+    passage_count = F.lpad(F.hex(F.element_at(sums, 1)), 16, "0")
+    return F.lower(F.concat(passage_count, F.array_join(entries, "")))
 
 
 def likeness(a: Column, b: Column) -> Column:
