@@ -123,15 +123,12 @@ def increment_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=Non
     dims = read_dims(store)
     # An event key fixes its scheduled month, so only the fact partitions of
     # the batch's months can hold its keys: read just those.
-    batch = one_row_per_event(silver, arrival_col).withColumn(
-        FACT_PARTITION, F.trunc(utc_date("scheduled_time"), "month"))
+    batch = one_row_per_event(silver, arrival_col)
     if store.exists("fact_trains"):
         months = silver.select(F.trunc(utc_date("scheduled_time"), "month").alias(FACT_PARTITION))
         existing = store.read_partitions("fact_trains", months)
-        batch = batch.join(existing.select("event_nk", FACT_PARTITION),
-                           ["event_nk", FACT_PARTITION], "left_anti")
-    candidates = batch.drop(FACT_PARTITION)
-    fact = resolve_fact(candidates, dims["stations"], dims["operators"], dims["trains"],
+        batch = batch.join(existing.select("event_nk"), "event_nk", "left_anti")
+    fact = resolve_fact(batch, dims["stations"], dims["operators"], dims["trains"],
                         dims["date"])
     store.append("fact_trains", _with_partition(fact), [FACT_PARTITION])
     return read_fact(store)
