@@ -204,16 +204,12 @@ def duplicate_event_keys(spark: SparkSession, tables: str) -> DataFrame:
     ev = landed_events(spark, tables).withColumn(
         "event_nk", natural_key_hash("trainNumber", "stationShortCode", "type",
                                      parse_timestamp("scheduledTime")))
-    # Distinct versions per key: collapse identical rows first (one shuffle),
-    # then count them with the copies carried along as sums.
-    versions = ev.groupBy("event_nk", *schemas.FEED_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n"))
-    per_key = versions.groupBy("event_nk").agg(F.sum("n").alias("copies"),
-                                               F.count(F.lit(1)).alias("distinct_versions"))
-    files = ev.groupBy("event_nk").agg(F.count_distinct("source_file").alias("files"))
-    dup = per_key.where(F.col("copies") > 1)
-    return dup.join(files, "event_nk").select(
-        "event_nk", F.col("copies").cast("long"), "distinct_versions", "files")
+    # Few keys repeat, so whole rows are shuffled and compared for those only.
+    repeated = ev.groupBy("event_nk").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return ev.join(repeated, "event_nk", "left_semi").groupBy("event_nk").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(F.struct(*schemas.FEED_COLUMNS)).alias("distinct_versions"),
+        F.count_distinct("source_file").alias("files"))
 
 
 UNNAMED_STATIONS_SQL = """
@@ -255,7 +251,8 @@ def train_number_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Train numbers with more than one train member, their runs and types."""
     ev = landed_events(spark, tables).select(
         F.col("trainNumber").cast("int").alias("train_number"), "trainCategory", "trainType",
-        "commuterLineID", "departureDate")
+        "commuterLineID", "departureDate").distinct()
+    # Only now, with one row for each run, do the distinct counts multiply the rows.
     per_number = ev.groupBy("train_number").agg(
         F.count_distinct(F.struct("trainCategory", "trainType", "commuterLineID"))
         .alias("members"),

@@ -64,11 +64,15 @@ def read_dims(store: Store) -> dict[str, DataFrame]:
             for key, (name, schema) in DIMENSION_TABLES.items()}
 
 
-def write_dimensions(store: Store, silver: DataFrame, lookup: DataFrame, clock=None) -> None:
-    """Rebuild the station, operator and train dimensions from typed events."""
-    store.overwrite("dim_stations", build_dim_stations(silver, lookup, clock))
-    store.overwrite("dim_operators", build_dim_operators(silver, clock))
-    store.overwrite("dim_trains", build_dim_trains(silver, clock))
+def train_runs_of(store: Store, silver: DataFrame, arrival_col: str | None = None) -> DataFrame:
+    """The distinct operators, trains and departure dates of typed events, stored.
+
+    A run has dozens of events that share these values, so the dimensions made from them
+    read this small table instead of the events.
+    """
+    columns = ["operator_short_code", *schemas.TRAIN_KEY, "departure_date",
+               *([arrival_col] if arrival_col else [])]
+    return store.stage(silver.select(*columns).distinct(), "runs")
 
 
 def build_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=None) -> DataFrame:
@@ -77,17 +81,20 @@ def build_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=None) -
 
     A calendar that exists already keeps its ids and gains the missing days.
 
-    ``silver`` should be a stored (or staged) typed table: it is read once
-    per dimension and once for the fact.
+    ``silver`` should be a stored (or staged) typed table: it is read for its
+    train runs, its stations and the fact.
     """
     clock = run_clock(clock) if clock is not None else None
-    write_dimensions(store, silver, lookup, clock)
+    runs = train_runs_of(store, silver)
+    store.overwrite("dim_stations", build_dim_stations(silver, lookup, clock))
+    store.overwrite("dim_operators", build_dim_operators(runs, clock))
+    store.overwrite("dim_trains", build_dim_trains(runs, clock))
     if store.exists("dim_date"):
-        missing = extend_dim_date(store.read("dim_date", schemas.DIM_DATE_SCHEMA), needed=silver,
+        missing = extend_dim_date(store.read("dim_date", schemas.DIM_DATE_SCHEMA), needed=runs,
                                   needed_col="departure_date", clock=clock)
         store.append("dim_date", store.stage(missing, "dim_date"))
     else:
-        store.overwrite("dim_date", build_dim_date_for(silver, "departure_date", clock))
+        store.overwrite("dim_date", build_dim_date_for(runs, "departure_date", clock))
     dims = read_dims(store)
     fact = resolve_fact(one_row_per_event(silver), dims["stations"], dims["operators"],
                         dims["trains"], dims["date"])
@@ -109,13 +116,14 @@ def increment_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=Non
     frames, so each append reads nothing of the table it extends.
     """
     dims = read_dims(store)
+    runs = train_runs_of(store, silver, arrival_col)
     extensions = {
         "dim_stations": extend_dim_stations(dims["stations"], silver, lookup, clock, arrival_col),
-        "dim_operators": extend_dimension(dims["operators"], silver, schemas.OPERATOR_KEY,
+        "dim_operators": extend_dimension(dims["operators"], runs, schemas.OPERATOR_KEY,
                                           "operator_id", clock, arrival_col),
-        "dim_trains": extend_dimension(dims["trains"], silver, schemas.TRAIN_KEY,
+        "dim_trains": extend_dimension(dims["trains"], runs, schemas.TRAIN_KEY,
                                        "train_id", clock, arrival_col),
-        "dim_date": extend_dim_date(dims["date"], needed=silver, needed_col="departure_date",
+        "dim_date": extend_dim_date(dims["date"], needed=runs, needed_col="departure_date",
                                     clock=clock, arrival_col=arrival_col),
     }
     for name, rows in extensions.items():
