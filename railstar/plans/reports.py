@@ -707,28 +707,32 @@ def correction_drift(landed: DataFrame) -> DataFrame:
     differs; filled-in delays and exact repeats don't count.
     """
     typed = to_silver(landed, batch_cols=["source_file"],
-                      keep=["source_file", "file_modified_at", "differenceInMinutes"])
-    versions = typed.select(
-        "event_nk", F.struct("file_modified_at", "source_file").alias("file"), "actual_time",
-        F.col("differenceInMinutes").alias("reported"),
-        F.struct("actual_time", "difference_in_minutes", *FACT_VALUE_COLUMNS,
-                 F.col("differenceInMinutes").alias("reported")).alias("version"))
-    by_file = versions.groupBy("event_nk", "file").agg(F.max("version").alias("version"))
-    kept = by_file.groupBy("event_nk").agg(
-        F.min(F.struct("file", "version")).alias("first")).select(
-        "event_nk", F.col("first.file").alias("first_file"), "first.version")
+                      keep=[*FILE_ORDER, "differenceInMinutes"])
+    reading = F.struct("actual_time", F.col("differenceInMinutes").alias("reported"))
+    version = F.struct("actual_time", "difference_in_minutes", *FACT_VALUE_COLUMNS,
+                       F.col("differenceInMinutes").alias("reported"))
+    by_file = typed.groupBy("event_nk", *FILE_ORDER).agg(
+        F.max(version).alias("version"), F.min(reading).alias("least"),
+        F.max(reading).alias("greatest"))
     # The fact has no rows without a station, an operator or a departure date.
-    kept = kept.where("version.station_short_code IS NOT NULL AND version.operator_short_code "
-                      "IS NOT NULL AND version.departure_date IS NOT NULL")
-    corrected = (versions.drop("version").distinct().join(kept, "event_nk")
-                 .where((F.col("file") > F.col("first_file"))
-                        & ~(F.col("actual_time").eqNullSafe(F.col("version.actual_time"))
-                            & F.col("reported").eqNullSafe(F.col("version.reported"))))
-                 .select("event_nk").distinct().withColumn("corrected", F.lit(1)))
-    return (kept.join(corrected, "event_nk", "left")
-            .groupBy(F.trunc("version.departure_date", "month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("fact_rows"),
-                 F.count("corrected").alias("corrected_rows")))
+    in_fact = F.expr("version.station_short_code IS NOT NULL AND version.operator_short_code "
+                     "IS NOT NULL AND version.departure_date IS NOT NULL")
+    # One row per file that holds the event, so these windows are small.
+    files = Window.partitionBy("event_nk").orderBy(*FILE_ORDER)
+    placed = by_file.select(
+        "event_nk", *FILE_ORDER, "least", "greatest", in_fact.alias("in_fact"),
+        F.trunc("version.departure_date", "month").alias("month"),
+        F.struct("version.actual_time", "version.reported").alias("reading")).select(
+        "event_nk", "least", "greatest", F.row_number().over(files).alias("place"),
+        *[F.first(c).over(files).alias(c) for c in ("in_fact", "month", "reading")])
+    # All readings of a file equal the kept one exactly when its least and greatest do.
+    corrects = (F.col("place") > 1) & ~(F.col("least").eqNullSafe(F.col("reading"))
+                                        & F.col("greatest").eqNullSafe(F.col("reading")))
+    events = placed.where("in_fact").groupBy("event_nk", "month").agg(
+        F.max(corrects).alias("corrected"))
+    return events.groupBy("month").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count(F.when(F.col("corrected"), 1)).alias("corrected_rows"))
 
 
 def fact_correction_drift(spark: SparkSession, tables: str) -> DataFrame:

@@ -82,3 +82,9 @@ def test_fact_increment_prunes_fact_partitions(spark, tmp_path):
     pruned = st.read_partitions("t", spark.range(1).select(F.lit(2).alias("event_month")))
     assert "PartitionFilters: [isnotnull(event_month" in plan_of(pruned)
     assert pruned.count() == 10
+
+
+def test_corrections_are_found_without_broadcasting_events(spark):
+    # Small files of events unpack to far more memory than their size on disk suggests.
+    plan = plan_of(reports.fact_correction_drift(spark, data_dir("sf0.001")))
+    assert plan.count("BroadcastExchange") == 1  # the mean delay of each file
