@@ -165,10 +165,10 @@ def file_profiles(spark: SparkSession, tables: str) -> DataFrame:
 def compact_parquet(df: DataFrame, destination: str, n_files: int) -> None:
     """Rewrite rows as at most ``n_files`` Parquet files, rows unchanged.
 
-    ``repartition`` spreads rows evenly over ``n_files`` tasks, so each
-    output file is about the same size; the source is only read.
+    Each of ``n_files`` tasks reads its share of the source's splits and writes one file, so
+    the rows are not shuffled first; the source is only read.
     """
-    df.repartition(n_files).write.mode("errorifexists").parquet(destination)
+    df.coalesce(n_files).write.mode("errorifexists").parquet(destination)
 
 
 COMPACTED_ROWS_SQL = "SELECT * FROM timetable_events"

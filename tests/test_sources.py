@@ -116,3 +116,16 @@ def test_date_spine_includes_both_ends(spark):
     days = [r.date.isoformat() for r in date_spine(spark, "2024-02-27", "2024-03-01").collect()]
     assert days == ["2024-02-27", "2024-02-28", "2024-02-29", "2024-03-01"]
     assert date_spine(spark, "2024-03-02", "2024-03-01").count() == 0
+
+
+def test_compaction_reads_the_source_without_a_shuffle(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    spark.range(1000).repartition(8).write.parquet(source)
+    rows = spark.read.schema("id long").parquet(source)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("compaction", "compaction")
+    compact_parquet(rows, out, 3)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("compaction")]
+    assert sum(len(j.stageIds) for j in jobs) == 1
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(1000))
