@@ -76,7 +76,7 @@ def impute_delay(feed: DataFrame, batch_cols: list[str] | None = None) -> DataFr
         return feed.withColumn("difference_in_minutes", imputed_delay(batch_mean_delay(feed)))
     means = mean_delay_stats(feed, batch_cols).select(
         *batch_cols, F.col("mean_delay").alias("_batch_mean"))
-    return (feed.join(means, batch_cols, "left")
+    return (feed.join(F.broadcast(means), batch_cols, "left")
             .withColumn("difference_in_minutes", imputed_delay(F.col("_batch_mean")))
             .drop("_batch_mean"))
 
@@ -112,6 +112,7 @@ def to_silver(feed: DataFrame, batch_cols: list[str] | None = None,
     if batch_cols:
         means = mean_delay_stats(feed, batch_cols).select(
             *batch_cols, F.col("mean_delay").alias("_batch_mean"))
-        joined = feed.join(means, batch_cols, "left")
+        # One row per batch, while a shuffle would gather each batch's rows in one task.
+        joined = feed.join(F.broadcast(means), batch_cols, "left")
         return joined.select(*silver_columns(F.col("_batch_mean"), stop_flag_source), *keep)
     return feed.select(*silver_columns(batch_mean_delay(feed), stop_flag_source), *keep)

@@ -88,8 +88,9 @@ def catch_up(store: Store, landed: DataFrame, lookup: DataFrame, clock=None) ->
     due = (raw.join(weeks.select("week", "watermark"), "week")
            .where(F.col("watermark").isNull() | (day > F.col("watermark"))))
     typed = to_silver(due, batch_cols=["week"], keep=["source_file", "week"])
+    # The raw table is stored by file, and a file belongs to one week.
     store.replace_partitions("silver", typed.withColumn("load_id", _run_id("week")).drop("week"),
-                             ["load_id"])
+                             ["load_id"], gathered=True)
     runs = weeks.select(_run_id("week").alias("load_id"))
     typed = store.read_partitions("silver", runs).withColumn(
         "_run", F.unix_date(F.substring("load_id", 6, 10).cast("date")))

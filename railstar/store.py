@@ -28,10 +28,14 @@ def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *map(F.col, partition_by))
 
 
-def _writer(df: DataFrame, partition_by: list[str] | None) -> DataFrameWriter:
-    if not partition_by:
-        return df.write
-    return rebalanced(df, partition_by).write.partitionBy(*partition_by)
+def _writer(df: DataFrame, partition_by: list[str] | None, gathered: bool = False
+            ) -> DataFrameWriter:
+    """``gathered`` rows lie together by partition already and are written as they are."""
+    if partition_by and not gathered:
+        df = rebalanced(df, partition_by)
+    # Hashed keys are hex text, which takes about half the space in this format.
+    writer = df.write.option("compression", "zstd")
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 class Store:
@@ -85,17 +89,19 @@ class Store:
         """Add rows as new files; existing files are not touched."""
         _writer(df, partition_by).mode("append").parquet(self.path(name))
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                  gathered: bool = False) -> None:
         """Replace the whole table (``df`` must not read from it)."""
-        (_writer(df, partition_by).mode("overwrite")
+        (_writer(df, partition_by, gathered).mode("overwrite")
          .option("partitionOverwriteMode", "static").parquet(self.path(name)))
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str],
+                           gathered: bool = False) -> None:
         """Replace exactly the partitions present in ``df``; others stay.
 
         ``df`` must not read from the table itself (use :meth:`rewrite`).
         """
-        (_writer(df, partition_by).mode("overwrite")
+        (_writer(df, partition_by, gathered).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
 
     def empty_partition(self, name: str, column: str, value: object) -> None:
@@ -109,7 +115,7 @@ class Store:
         """Write ``df`` to a fresh staging folder and read it back, which cuts
         its lineage to the table it was computed from."""
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
+        _writer(df, None).parquet(path)
         return self.spark.read.parquet(path)
 
     def rewrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:

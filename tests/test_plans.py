@@ -88,3 +88,16 @@ def test_corrections_are_found_without_broadcasting_events(spark):
     # Small files of events unpack to far more memory than their size on disk suggests.
     plan = plan_of(reports.fact_correction_drift(spark, data_dir("sf0.001")))
     assert plan.count("BroadcastExchange") == 1  # the mean delay of each file
+
+
+def test_filling_delays_by_file_does_not_shuffle_the_events(spark):
+    from railstar.operators.enrich import to_silver
+    from railstar.sources.tables import landed_events
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = plan_of(to_silver(landed_events(spark, data_dir("sf0.001")), ["source_file"]))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" not in plan
