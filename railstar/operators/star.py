@@ -196,10 +196,12 @@ FACT_VALUE_COLUMNS = [
 ]
 
 
-def one_row_per_event(silver: DataFrame, arrival_col: str | None = None) -> DataFrame:
+def one_row_per_event(silver: DataFrame, arrival_col: str | None = None,
+                      fixed_by_key: list[str] = ()) -> DataFrame:
     """One typed row per ``event_nk``: the greatest actual time (NULL lowest),
     then the greatest delay, then the greatest of ``FACT_VALUE_COLUMNS``.
     With ``arrival_col`` the earliest file holding the key comes first.
+    Columns ``fixed_by_key`` have one value for each key and are kept.
 
     An aggregate on the key with map-side partial aggregation, so
     repeated rows collapse before the shuffle and no key's rows are ever
@@ -208,8 +210,8 @@ def one_row_per_event(silver: DataFrame, arrival_col: str | None = None) -> Data
     first = [(-F.col(arrival_col)).alias("_first")] if arrival_col else []
     ranked = F.struct(*first, F.col("actual_time"), F.col("difference_in_minutes"),
                       *[F.col(c) for c in FACT_VALUE_COLUMNS])
-    return (silver.groupBy("event_nk").agg(F.max(ranked).alias("_r"))
-            .select("event_nk", "_r.*").drop("_first"))
+    return (silver.groupBy("event_nk", *fixed_by_key).agg(F.max(ranked).alias("_r"))
+            .select("event_nk", *fixed_by_key, "_r.*").drop("_first"))
 
 
 def resolve_fact(events: DataFrame, dim_stations: DataFrame, dim_operators: DataFrame,

@@ -46,6 +46,23 @@ def _with_partition(fact: DataFrame) -> DataFrame:
     return fact.withColumn(FACT_PARTITION, F.trunc("scheduled_date", "month"))
 
 
+def _write_first_fact(store: Store, silver: DataFrame, dims: dict[str, DataFrame],
+                      arrival_col: str | None = None) -> None:
+    """Store one fact row per event key, in place of any fact there is.
+
+    A key fixes its month, so events dealt out by month and key are compared and stored
+    by the same tasks, in one shuffle.
+    """
+    # As bytes, keys take half the space that their hex text does.
+    dealt = silver.withColumns({
+        FACT_PARTITION: F.trunc(utc_date("scheduled_time"), "month"),
+        "event_nk": F.unhex("event_nk")}).repartitionByRange(FACT_PARTITION, "event_nk")
+    events = one_row_per_event(dealt, arrival_col, [FACT_PARTITION]).withColumn(
+        "event_nk", F.lower(F.hex("event_nk")))
+    fact = resolve_fact(events, dims["stations"], dims["operators"], dims["trains"], dims["date"])
+    store.overwrite("fact_trains", _with_partition(fact), [FACT_PARTITION], gathered=True)
+
+
 def read_fact(store: Store) -> DataFrame:
     return store.read("fact_trains", schemas.FACT_SCHEMA)
 
@@ -95,10 +112,7 @@ def build_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=None) -
         store.append("dim_date", store.stage(missing, "dim_date"))
     else:
         store.overwrite("dim_date", build_dim_date_for(runs, "departure_date", clock))
-    dims = read_dims(store)
-    fact = resolve_fact(one_row_per_event(silver), dims["stations"], dims["operators"],
-                        dims["trains"], dims["date"])
-    store.overwrite("fact_trains", _with_partition(fact), [FACT_PARTITION])
+    _write_first_fact(store, silver, read_dims(store))
     set_flag(store, FIRST_RUN_FLAG, 0)
     return read_fact(store)
 
@@ -129,13 +143,15 @@ def increment_star(store: Store, silver: DataFrame, lookup: DataFrame, clock=Non
     for name, rows in extensions.items():
         store.append(name, rows)
     dims = read_dims(store)
+    if not store.exists("fact_trains"):
+        _write_first_fact(store, silver, dims, arrival_col)
+        return read_fact(store)
     # An event key fixes its scheduled month, so only the fact partitions of
     # the batch's months can hold its keys: read just those.
-    batch = one_row_per_event(silver, arrival_col)
-    if store.exists("fact_trains"):
-        months = silver.select(F.trunc(utc_date("scheduled_time"), "month").alias(FACT_PARTITION))
-        existing = store.read_partitions("fact_trains", months)
-        batch = batch.join(existing.select("event_nk"), "event_nk", "left_anti")
+    months = silver.select(F.trunc(utc_date("scheduled_time"), "month").alias(FACT_PARTITION))
+    existing = store.read_partitions("fact_trains", months)
+    batch = one_row_per_event(silver, arrival_col).join(
+        existing.select("event_nk"), "event_nk", "left_anti")
     fact = resolve_fact(batch, dims["stations"], dims["operators"], dims["trains"],
                         dims["date"])
     store.append("fact_trains", _with_partition(fact), [FACT_PARTITION])

@@ -4,7 +4,7 @@ broadcast, no Python UDF appears, and skewed keys are pre-aggregated."""
 from __future__ import annotations
 
 from data_tables import data_dir
-from railstar import schemas
+from railstar import schemas, store
 from railstar.operators.star import one_row_per_event, resolve_fact
 from railstar.plans import reports, star, typed_layer
 from railstar.sources.tables import station_points
@@ -101,3 +101,22 @@ def test_filling_delays_by_file_does_not_shuffle_the_events(spark):
     finally:
         spark.conf.set(threshold, before)
     assert "SortMergeJoin" not in plan
+
+
+def _written_plans(monkeypatch) -> dict[str, str]:
+    """Plans of the rows that stores write from now on, by table."""
+    plans = {}
+    for method in ("overwrite", "replace_partitions"):
+        def write(self, name, df, *args, _write=getattr(Store, method), **options):
+            writer = store._writer(df, args[0] if args else None, options.get("gathered", False))
+            plans[name] = writer._df._jdf.queryExecution().executedPlan().toString()
+            _write(self, name, df, *args, **options)
+        monkeypatch.setattr(Store, method, write)
+    return plans
+
+
+def test_first_fact_is_compared_and_stored_in_one_shuffle(spark, monkeypatch):
+    plans = _written_plans(monkeypatch)
+    star.fact_build(spark, data_dir("sf0.001"))
+    assert "Exchange rangepartitioning(event_month" in plans["fact_trains"]
+    assert "Exchange hashpartitioning" not in plans["fact_trains"]
