@@ -120,3 +120,13 @@ def test_first_fact_is_compared_and_stored_in_one_shuffle(spark, monkeypatch):
     star.fact_build(spark, data_dir("sf0.001"))
     assert "Exchange rangepartitioning(event_month" in plans["fact_trains"]
     assert "Exchange hashpartitioning" not in plans["fact_trains"]
+
+
+def test_arriving_files_are_gathered_once(spark, tmp_path, monkeypatch):
+    from railstar.sources.tables import landed_events
+    from railstar.streaming.ingest import ingest_batch
+    folder = data_dir("sf0.001")
+    plans = _written_plans(monkeypatch)
+    ingest_batch(Store(spark, str(tmp_path / "store")), landed_events(spark, folder),
+                 station_points(spark, folder))
+    assert "Exchange" not in plans["raw"] and "Exchange" not in plans["silver"]
