@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from railstar import schemas
 from railstar.functions import utc_date
 from railstar.operators.enrich import to_silver
-from railstar.operators.upsert import merge_upsert
 from railstar.plans.corrections import FILE_ORDER, LAST_VERSIONS_SQL, version_per_file
 from railstar.plans.raw_layer import load_id_of
 from railstar.session import new_work_dir
@@ -39,24 +38,33 @@ _VERSION_SCHEMA = T.StructType(
 def _versions(landed: DataFrame) -> DataFrame:
     """The version of each event in each file, typed with the file's own mean delay."""
     typed = to_silver(landed, batch_cols=["source_file"], keep=FILE_ORDER)
-    return version_per_file(typed).select(
+    # As bytes, keys take half the space that their hex text does.
+    return version_per_file(typed.withColumn("event_nk", F.unhex("event_nk"))).select(
         "event_nk", *FILE_ORDER, *_COUNTED,
         F.trunc(utc_date("scheduled_time"), "month").alias("scheduled_month"))
 
 
-def _changes(versions: DataFrame) -> DataFrame:
-    """What each new version adds to its group, and takes out of that of the one it replaces.
+def _steps(versions: DataFrame) -> DataFrame:
+    """The versions of each event in the order of their files, each with the one it ``replaced``.
 
     ``versions`` are the new ones and, marked ``stored``, those that count so far.  A new
-    version from an older file than the stored one's never counts.
+    version from an older file than the stored one's never counts and is left out.  The last
+    version of an event is marked ``counts``.
     """
-    by_file = Window.partitionBy("event_nk").orderBy(*FILE_ORDER, "stored")
+    # A key fixes its month, so the tasks that compare an event's versions also hold its month.
+    dealt = versions.repartitionByRange("scheduled_month", "event_nk")
+    by_file = Window.partitionBy("scheduled_month", "event_nk").orderBy(*FILE_ORDER, "stored")
     onwards = by_file.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    counting = versions.withColumn(
+    counting = dealt.withColumn(
         "outdated", ~F.col("stored") & F.max("stored").over(onwards)).where("NOT outdated")
-    steps = counting.select("*", F.lag(F.struct(*_COUNTED)).over(by_file).alias("replaced")).where(
-        "NOT stored")
-    signed = steps.select(*FILE_ORDER, F.explode(F.array(
+    return counting.drop("outdated").select(
+        "*", F.lag(F.struct(*_COUNTED)).over(by_file).alias("replaced"),
+        F.lead("stored").over(by_file).isNull().alias("counts"))
+
+
+def _changes(steps: DataFrame) -> DataFrame:
+    """What each new version adds to its group, and takes out of that of the one it replaces."""
+    signed = steps.where("NOT stored").select(*FILE_ORDER, F.explode(F.array(
         F.struct(F.lit(1).alias("sign"), F.struct(*_COUNTED).alias("v")),
         F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("v")))).alias("x")).where(
             "x.v IS NOT NULL").select(*FILE_ORDER, "x.sign", "x.v.*")
@@ -92,16 +100,17 @@ def update_daily_summary(store: Store, landed: DataFrame) -> None:
         current = store.read_partitions("summary_versions", new.select("scheduled_month"))
     else:
         current = store.spark.createDataFrame([], _VERSION_SCHEMA)
-    both = new.withColumn("stored", F.lit(False)).unionByName(
-        current.withColumn("stored", F.lit(True)))
+    steps = store.stage(_steps(new.withColumn("stored", F.lit(False)).unionByName(
+        current.withColumns({"event_nk": F.unhex("event_nk"), "stored": F.lit(True)}))), "steps")
     written = store.read_or_empty("summary_changes", _PATH_SCHEMA).distinct()
-    changes = _changes(both).join(written, "source_file", "left_anti")
+    changes = _changes(steps).join(written, "source_file", "left_anti")
     store.replace_partitions("summary_changes", store.stage(
         changes.withColumn("load_id", load_id_of()), "changes"), ["load_id"])
 
-    latest = both.groupBy("event_nk").agg(F.max(F.struct(
-        *FILE_ORDER, *_COUNTED, "scheduled_month")).alias("v")).select("event_nk", "v.*")
-    merge_upsert(store, "summary_versions", latest, ["event_nk"], ["scheduled_month"], check=False)
+    # The touched months were read whole, so their last versions replace them whole.
+    latest = steps.where("counts").withColumn("event_nk", F.lower(F.hex("event_nk")))
+    store.replace_partitions("summary_versions", latest.select(*_VERSION_SCHEMA.names),
+                             ["scheduled_month"], gathered=True)
 
     files = new.select("source_file").distinct()
     changes = store.read("summary_changes")

@@ -151,6 +151,15 @@ def test_summary_is_right_after_every_file(spark):
     assert now == sorted(rows_of_spark(daily_summary.read_daily_summary(one_by_one)))
 
 
+def test_summary_stores_versions_without_copying_them_again(spark):
+    st = store(spark)
+    for file in range(2):
+        daily_summary.update_daily_summary(st, landed(spark, [landed_row(file)]))
+    staged = {name.rsplit("-", 1)[0] for name in os.listdir(f"{st.root}/_staging")}
+    assert staged == {"versions", "steps", "changes", "sums"}
+    assert st.read("summary_versions").select("source_file").collect() == [("f1",)]
+
+
 def test_an_emptied_month_leaves_the_summary(spark):
     # The correction moves the only event of February to a departure in March.
     late = landed_row(0, departureDate="2025-02-28", scheduledTime="2025-03-01T00:10:00.000Z")
