@@ -201,12 +201,14 @@ FROM k GROUP BY event_nk HAVING count(*) > 1"""
 
 def duplicate_event_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Event keys landed more than once: copies, distinct versions, files."""
-    ev = landed_events(spark, tables).withColumn(
-        "event_nk", natural_key_hash("trainNumber", "stationShortCode", "type",
-                                     parse_timestamp("scheduledTime")))
-    # Few keys repeat, so whole rows are shuffled and compared for those only.
-    repeated = ev.groupBy("event_nk").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return ev.join(repeated, "event_nk", "left_semi").groupBy("event_nk").agg(
+    key = natural_key_hash("trainNumber", "stationShortCode", "type",
+                           parse_timestamp("scheduledTime"))
+    # Rows are dealt out by key once, as bytes, and leave their task only where a key repeats.
+    dealt = landed_events(spark, tables).select(
+        F.unhex(key).alias("event_nk"), *schemas.FEED_COLUMNS, "source_file").repartition("event_nk")
+    repeated = dealt.withColumn(
+        "n", F.count(F.lit(1)).over(Window.partitionBy("event_nk"))).where("n > 1")
+    return repeated.groupBy(F.lower(F.hex("event_nk")).alias("event_nk")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*schemas.FEED_COLUMNS)).alias("distinct_versions"),
         F.count_distinct("source_file").alias("files"))

@@ -47,6 +47,12 @@ def test_dimension_joins_broadcast(spark, tmp_path):
     assert "SortMergeJoin" not in plan
 
 
+def test_repeated_keys_are_found_in_one_pass(spark):
+    plan = plan_of(reports.duplicate_event_keys(spark, data_dir("sf0.001")))
+    assert "Join" not in plan
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_per_key_aggregates_combine_map_side(spark):
     df = reports.cancellation_rates(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
