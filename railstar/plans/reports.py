@@ -504,10 +504,26 @@ SELECT CAST(dayofweek(c.date) + 1 AS INTEGER) AS weekday, dayname(c.date) AS wee
 FROM fact JOIN calendar c USING (date_id) GROUP BY ALL"""
 
 
+def key_checks(fact: DataFrame, typed: DataFrame) -> DataFrame:
+    """Fact rows, event keys that repeat in the fact, and keys of typed events that it lacks.
+
+    One aggregate over the keys of both tables answers all three.
+    """
+    both = fact.select("event_nk", F.lit(1).alias("n")).unionByName(
+        typed.select("event_nk", F.lit(0).alias("n")))
+    # As bytes, keys take half the space.  A text that is no hash is compared as it is.
+    key = F.unhex("event_nk")
+    other = F.when(~F.lower(F.hex(key)).eqNullSafe(F.col("event_nk")), F.col("event_nk"))
+    per_key = both.groupBy(key.alias("key"), other.alias("other")).agg(F.sum("n").alias("n"))
+    found = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("fact_rows"),
+        F.count(F.when(F.col("n") > 1, 1)).alias("duplicate_event_nk"),
+        F.count(F.when(F.col("n") == 0, 1)).alias("dropped_events"))
+    return found.unpivot([], found.columns, "check", "value")
+
+
 def integrity_checks(fact: DataFrame, dims: dict[str, DataFrame], typed: DataFrame) -> DataFrame:
     """Key uniqueness, foreign-key resolution and dropped events of a star."""
-    spark = fact.sparkSession
-
     def orphans(id_col: str, dim: DataFrame) -> DataFrame:
         return fact.join(dim.select(id_col), id_col, "left_anti").agg(F.count(F.lit(1)))
 
@@ -515,28 +531,22 @@ def integrity_checks(fact: DataFrame, dims: dict[str, DataFrame], typed: DataFra
         return (df.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
                 .agg(F.count(F.lit(1))))
 
-    dup_keys = repeated(fact, "event_nk")
     dup_dims = (repeated(dims["stations"], "station_id").unionByName(
         repeated(dims["operators"], "operator_id"), allowMissingColumns=True)
         .unionByName(repeated(dims["trains"], "train_id"), allowMissingColumns=True)
         .unionByName(repeated(dims["date"], "date_id"), allowMissingColumns=True))
-    dropped = (typed.select("event_nk").distinct()
-               .join(fact.select("event_nk"), "event_nk", "left_anti").agg(F.count(F.lit(1))))
     checks = [
-        ("fact_rows", fact.agg(F.count(F.lit(1)))),
-        ("duplicate_event_nk", dup_keys),
         ("orphan_station_id", orphans("station_id", dims["stations"])),
         ("orphan_operator_id", orphans("operator_id", dims["operators"])),
         ("orphan_train_id", orphans("train_id", dims["trains"])),
         ("orphan_date_id", orphans("date_id", dims["date"])),
         ("duplicate_dimension_ids", dup_dims.agg(F.sum(F.col(dup_dims.columns[0])))),
-        ("dropped_events", dropped),
     ]
-    rows = None
+    rows = key_checks(fact, typed)
     for name, df in checks:
         one = df.select(F.lit(name).alias("check"),
                         F.coalesce(F.col(df.columns[0]), F.lit(0)).cast("long").alias("value"))
-        rows = one if rows is None else rows.unionByName(one)
+        rows = rows.unionByName(one)
     return rows.select("check", "value",
                        F.when(F.col("check") == "fact_rows", F.col("value") > 0)
                        .otherwise(F.col("value") == 0).alias("ok"))

@@ -94,6 +94,18 @@ def test_checks_of_the_star_pass(spark, small_dir):
         assert check(spark, small_dir).count() > 0
 
 
+def test_keys_of_the_fact_are_checked_in_one_pass(spark):
+    def keys(*names):
+        return spark.createDataFrame([(n,) for n in names], "event_nk string")
+
+    # "7a7a" is the hex text of "zz", and yet another key.
+    found = reports.key_checks(keys("0a", "0a", "7a7a", "FF"), keys("0a", "zz", "7a7a", "ff", "ff"))
+    assert {r.check: r.value for r in found.collect()} == {
+        "fact_rows": 4, "duplicate_event_nk": 1, "dropped_events": 2}
+    none = reports.key_checks(keys(), keys())
+    assert [r.value for r in none.collect()] == [0, 0, 0]
+
+
 def landed_files(spark, small_dir, root: str) -> None:
     rows = landed_events(spark, small_dir).select(*schemas.FEED_COLUMNS).limit(40).coalesce(1)
     rows.write.parquet(f"{root}/timetable_events.parquet")
