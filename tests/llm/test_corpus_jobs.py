@@ -6,6 +6,7 @@ All texts here are invented for the tests.
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -182,6 +183,29 @@ def test_contexts_are_learned_from_the_whole_corpus(spark):
     assert all(r.score > r.base_score / 2 for r in found)
 
 
+def test_scores_do_not_depend_on_how_tokens_are_dealt_out(docs):
+    """Small tasks also split the contexts of frequent words."""
+    marked = docs.withColumn("held_out", F.col("doc_id") % 5 == 1)
+    layout = lm_scoring.survey(marked, 3, 300)
+    assert layout.tasks > 3 and layout.depth.max() > 0
+    whole, dealt = [sorted(lm_scoring.score_texts(marked, task_tokens=n).collect(), key=str)
+                    for n in (1 << 20, 300)]
+    counts = lambda r: (r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 5))
+    assert Counter(map(counts, whole)) == Counter(map(counts, dealt))
+    total = sum(r.score for r in whole)
+    assert abs(sum(r.score for r in dealt) - total) < 0.02 * abs(total)
+
+
+def test_stored_tokens_take_little_space():
+    """Made-up texts of frequent words: eight bytes for each of a token's words would be 24."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(3000)]
+    layout = lm_scoring.Layout(3, 4, [w.encode() for w in words])
+    rows = [(i, i, False, sentence(words, 500, rng)) for i in range(200)]
+    blocks = [b for _, b in lm_scoring._deal(layout, 50_000)(iter(rows)) if b[0] == "tokens"]
+    assert sum(len(pickle.dumps(b)) for b in blocks) < 8 * 200 * 501
+
+
 def test_seating_stays_consistent():
     rng = np.random.default_rng(5)
     context = np.sort(rng.integers(0, 9, 200))
