@@ -24,7 +24,7 @@ from railstar.operators.star import run_clock
 from railstar.session import new_work_dir
 from railstar.sources.files import columns_by_file
 from railstar.sources.tables import bronze_load_log, landed_events, silver_load_log
-from railstar.store import Store
+from railstar.store import Store, gathered_by
 
 
 # The raw table: feed rows, the file each came in, and that file's partition.
@@ -74,7 +74,7 @@ def load_bronze(store: Store, landed: DataFrame, clock=None, latest_only: bool =
     rows = landed.join(new.select(F.col("file_path").alias("source_file")),
                        "source_file", "left_semi")
     tagged = rows.select(*schemas.FEED_COLUMNS, "source_file", load_id_of().alias("load_id"))
-    store.replace_partitions("raw", tagged, ["load_id"])
+    store.replace_partitions("raw", gathered_by(tagged, "load_id"), ["load_id"], gathered=True)
     ids = new.select(load_id_of("file_path").alias("load_id"))
     written = store.read_or_empty("raw", RAW_SCHEMA).join(ids, "load_id", "left_semi")
     counts = landed_file_counts(written)

@@ -28,6 +28,15 @@ def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *map(F.col, partition_by))
 
 
+def gathered_by(df: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value of ``column`` together, in tasks of about equal size.
+
+    Rows are dealt out by ranges of the value and a hash of the row, so a value that holds
+    much of the data is shared by several tasks, however few tasks its rows come from.
+    """
+    return df.repartitionByRange(column, F.xxhash64(*df.columns))
+
+
 def _writer(df: DataFrame, partition_by: list[str] | None, gathered: bool = False
             ) -> DataFrameWriter:
     """``gathered`` rows lie together by partition already and are written as they are."""

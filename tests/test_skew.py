@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from railstar import schemas
 from railstar.plans.documents import archive_backfill
+from railstar.plans.raw_layer import load_bronze
 from railstar.plans.reports import current_events, late_corrections
+from railstar.session import new_work_dir
+from railstar.store import Store
 
 
 def _landed(spark, n_hot=3000, n_other=6000):
@@ -48,6 +51,20 @@ def test_hot_key_corrections_counted_per_file(spark):
     assert report == {}
 
 
+def test_hot_file_is_loaded_by_several_tasks(spark):
+    # One task reads all rows, as it does where a source file compresses well.
+    landed = _landed(spark).where("source_file = 'f9'").coalesce(1)
+    store = Store(spark, new_work_dir(spark, "hot-file"))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        load_bronze(store, landed)
+    finally:
+        spark.conf.unset(key)
+    parts = [r["count"] for r in store.read("raw").groupBy(F.input_file_name()).count().collect()]
+    assert sum(parts) == 6000 and max(parts) < 2000
+
+
 def test_hot_day_is_split_over_several_files(spark, tmp_path):
     docs = spark.range(2000).select(
         F.col("id").alias("trainNumber"),
