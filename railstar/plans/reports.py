@@ -56,8 +56,12 @@ VERSION_ORDER = ["actualTime", "differenceInMinutes"]
 
 def current_events(landed: DataFrame) -> DataFrame:
     """One row per event key: the row of the last landed file holding it
-    (files ordered by modification time, then path)."""
-    return latest_per_key(landed, EVENT_KEY, FILE_ORDER + VERSION_ORDER)
+    (files ordered by modification time, then path).
+
+    Comparing rows sorts them.  Landed files compress well, so one split of them can hold
+    millions of rows; they are dealt out by key first, and each task sorts a small share.
+    """
+    return latest_per_key(landed.repartition(*EVENT_KEY), EVENT_KEY, FILE_ORDER + VERSION_ORDER)
 
 
 CURRENT_EVENTS_SQL = """
