@@ -130,6 +130,15 @@ def test_withdrawn_file_leaves_no_trace_and_can_land_again(spark):
     assert full.read("raw").count() == len(rows)
 
 
+def test_arriving_rows_are_stored_once_per_layer(spark):
+    lookup = spark.createDataFrame([("Alpha", "A")], schemas.STATION_LOOKUP_SCHEMA)
+    st = corrections.arrived_store(spark, landed(spark, [landed_row(0), landed_row(1)]), lookup)
+    # Besides the layers, only the distinct train runs are kept.
+    staged = {name.rsplit("-", 1)[0] for name in os.listdir(f"{st.root}/_staging")}
+    assert staged == {"runs"}
+    assert st.read("raw").count() == st.read("silver").count() == 2
+
+
 def test_summary_is_right_after_every_file(spark):
     rows = timetable(2, n_files=4)
     one_by_one, at_once = store(spark), store(spark)
