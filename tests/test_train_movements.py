@@ -132,7 +132,8 @@ def test_withdrawn_file_leaves_no_trace_and_can_land_again(spark):
 
 def test_arriving_rows_are_stored_once_per_layer(spark):
     lookup = spark.createDataFrame([("Alpha", "A")], schemas.STATION_LOOKUP_SCHEMA)
-    st = corrections.arrived_store(spark, landed(spark, [landed_row(0), landed_row(1)]), lookup)
+    st = store(spark)
+    corrections.ingest_batch(st, landed(spark, [landed_row(0), landed_row(1)]), lookup)
     # Besides the layers, only the distinct train runs are kept.
     staged = {name.rsplit("-", 1)[0] for name in os.listdir(f"{st.root}/_staging")}
     assert staged == {"runs"}
